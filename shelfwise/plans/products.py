@@ -75,7 +75,7 @@ DUPLICATE_PRODUCT_KEYS_SQL = f"""
 WITH f AS (SELECT dumped_at, upc, description, manufacturer, category, sub_category, product_size,
                   count(*) AS c FROM products GROUP BY ALL)
 SELECT dumped_at, {upc_sql()} AS upc, sum(c) AS copies, count(*) AS distinct_rows,
-       list_sort(list_distinct(list(description) FILTER (WHERE description IS NOT NULL))) AS descriptions
+       coalesce(list_sort(list_distinct(list(description) FILTER (WHERE description IS NOT NULL))), []) AS descriptions
 FROM f GROUP BY dumped_at, {upc_sql()} HAVING sum(c) >= 2
 """
 

@@ -353,23 +353,23 @@ def price_elasticity_by_category(movement: DataFrame, products: DataFrame, dumpe
     w = Window.partitionBy("category")
     j = per_product.join(dim, "upc", "inner")
     big_n = F.sum("n").over(w)
-    j = j.withColumn("MX", F.sum(F.col("n") * F.col("mx")).over(w) / big_n).withColumn(
-        "MY", F.sum(F.col("n") * F.col("my")).over(w) / big_n
+    j = j.withColumn("cat_mean_x", F.sum(F.col("n") * F.col("mx")).over(w) / big_n).withColumn(
+        "cat_mean_y", F.sum(F.col("n") * F.col("my")).over(w) / big_n
     )
-    dx, dy = F.col("mx") - F.col("MX"), F.col("my") - F.col("MY")
+    dx, dy = F.col("mx") - F.col("cat_mean_x"), F.col("my") - F.col("cat_mean_y")
     pooled = j.groupBy("category").agg(
-        F.sum("n").alias("n"), F.first("MX").alias("MX"), F.first("MY").alias("MY"),
-        F.sum(F.col("sxx") + F.col("n") * dx * dx).alias("SXX"),
-        F.sum(F.col("syy") + F.col("n") * dy * dy).alias("SYY"),
-        F.sum(F.col("sxy") + F.col("n") * dx * dy).alias("SXY"),
+        F.sum("n").alias("n"), F.first("cat_mean_x").alias("mean_x"), F.first("cat_mean_y").alias("mean_y"),
+        F.sum(F.col("sxx") + F.col("n") * dx * dx).alias("ss_x"),
+        F.sum(F.col("syy") + F.col("n") * dy * dy).alias("ss_y"),
+        F.sum(F.col("sxy") + F.col("n") * dx * dy).alias("ss_xy"),
         F.min("xmin").alias("xmin"), F.max("xmax").alias("xmax"),
     )
     fit = F.col("xmax") > F.col("xmin")
-    slope = F.when(fit, F.col("SXY") / F.col("SXX"))
+    slope = F.when(fit, F.col("ss_xy") / F.col("ss_x"))
     return pooled.select(
         "category", "n", slope.alias("slope"),
-        F.when(fit, F.col("MY") - slope * F.col("MX")).alias("intercept"),
-        F.when(fit & (F.col("SYY") > 0), F.col("SXY") * F.col("SXY") / (F.col("SXX") * F.col("SYY"))).alias("r2"),
+        F.when(fit, F.col("mean_y") - slope * F.col("mean_x")).alias("intercept"),
+        F.when(fit & (F.col("ss_y") > 0), F.col("ss_xy") * F.col("ss_xy") / (F.col("ss_x") * F.col("ss_y"))).alias("r2"),
     )
 
 

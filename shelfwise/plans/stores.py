@@ -42,7 +42,7 @@ p AS (SELECT store_id, store_name, list_sort(list_filter([
         CASE WHEN seg_value_name IS NULL OR seg_value_name NOT IN ('UPSCALE', 'MAINSTREAM', 'VALUE') THEN 'segment' END,
         CASE WHEN regexp_matches(store_name, '^\\s|\\s$') THEN 'name_spaces' END,
         CASE WHEN length(store_name) > 100 THEN 'name_length' END,
-        CASE WHEN n > 1 THEN 'id_repeated' END], x -> x IS NOT NULL)) AS problems
+        CASE WHEN n > 1 THEN 'id_repeated' END], lambda x: x IS NOT NULL)) AS problems
       FROM s)
 SELECT * FROM p WHERE len(problems) > 0
 """

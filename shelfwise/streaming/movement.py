@@ -35,7 +35,7 @@ def exact_week(label) -> F.Column:
 
 
 def stream_fact_load(spark: SparkSession, landing_dir: str, schema: str, fact_dir: str, quarantine_dir: str,
-                     checkpoint_dir: str, files_per_trigger: int = 8) -> DataFrame:
+                     checkpoint_dir: str, files_per_trigger: int = 128) -> DataFrame:
     """Append arriving sales rows to the date-partitioned fact folder.
 
     Rows whose label names a week go to that week's partition (late rows too),
@@ -58,7 +58,7 @@ def stream_fact_load(spark: SparkSession, landing_dir: str, schema: str, fact_di
 
 
 def stream_first_deliveries(spark: SparkSession, landing_dir: str, schema: str, out_dir: str, checkpoint_dir: str,
-                            window_days: int = 21, files_per_trigger: int = 8) -> DataFrame:
+                            window_days: int = 21, files_per_trigger: int = 128) -> DataFrame:
     """Drop repeated and re-sent deliveries of a sale from the stream.
 
     Keyed by the sale columns, state holds the time of the sale's last emitted
@@ -108,35 +108,66 @@ def stream_first_deliveries(spark: SparkSession, landing_dir: str, schema: str,
 
 
 def stream_weekly_totals(spark: SparkSession, landing_dir: str, schema: str, out_dir: str, checkpoint_dir: str,
-                         lateness_days: int = 14) -> DataFrame:
+                         lateness_days: int = 14, files_per_trigger: int = 128) -> DataFrame:
     """Weekly unit totals from arriving rows, closing weeks by an event-time watermark.
 
-    Event time is the week end read leniently (unreadable labels dropped). The
-    watermark of a micro-batch is the greatest week end of all earlier batches
-    minus ``lateness_days``; a row of an earlier week is dropped. One landing
-    file per micro-batch, so each landing day is one batch. Updated totals of
-    each batch are written under ``out_dir/batch_id=N`` (a replayed batch
-    rewrites its own folder) and the result is the last update of each week.
+    Event time is the week end read leniently (unreadable labels dropped).
+    Each landing day is one arrival step: the watermark of a day is the
+    greatest week end that landed on earlier days minus ``lateness_days``, and
+    a row of an earlier week is dropped as late.
+
+    Spark's own watermark advances once per micro-batch, so a trigger that
+    catches up on many landing days would judge them all by one stale
+    watermark. This job therefore carries the watermark itself: each
+    micro-batch reads the greatest week end seen by the batches before it
+    (``state/batch_id=N``), derives the per-day watermarks of its own landing
+    days (one row per day reaches the driver), keeps the rows that are not
+    late, and writes its partial weekly totals to ``totals/batch_id=N`` and its
+    new greatest week end to ``state/batch_id=N``. A replayed batch rewrites its
+    own folders, so a restart gives the same result; the result is the sum of
+    the partial totals.
     """
+    import datetime as dt
+
     rows = (
-        read_deliveries(spark, landing_dir, schema, 1)
-        .select(F.to_timestamp(parse_week_label(F.col("week_end_date"))).alias("week_ts"), "units")
-        .where(F.col("week_ts").isNotNull())
-    )
-    # Spark drops rows at or before the watermark; one extra millisecond of
-    # delay keeps rows exactly at max - lateness, which are not yet late.
-    totals = (
-        rows.withWatermark("week_ts", f"{lateness_days} days 1 millisecond")
-        .groupBy("week_ts")
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum("units").alias("units"))
+        read_deliveries(spark, landing_dir, schema, files_per_trigger)
+        .select(
+            F.to_date("received_at").alias("day"),
+            parse_week_label(F.col("week_end_date")).alias("week"), "units",
+        )
+        .where(F.col("week").isNotNull())
     )
+    state_dir, totals_dir = f"{out_dir}/state", f"{out_dir}/totals"
 
-    def save(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+    def previous_max(batch_id: int):
+        try:
+            prior = spark.read.parquet(state_dir).where(F.col("batch_id") < batch_id)
+        except Exception:
+            return None
+        return prior.agg(F.max("max_week")).collect()[0][0]
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(save), checkpoint_dir)
-    return latest_updates(spark, out_dir, ["week_ts"]).select(
-        F.to_date("week_ts").alias("week"), "rows", F.coalesce("units", F.lit(0)).alias("units")
+    def save(batch: DataFrame, batch_id: int) -> None:
+        seen = previous_max(batch_id)
+        per_day = sorted(tuple(r) for r in batch.groupBy("day").agg(F.max("week")).collect())
+        marks, running = [], seen
+        for day, top in per_day:
+            cutoff = None if running is None else running - dt.timedelta(days=lateness_days)
+            marks.append((day, cutoff))
+            running = top if running is None else max(running, top)
+        watermarks = spark.createDataFrame(marks, "day date, cutoff date")
+        kept = batch.join(F.broadcast(watermarks), "day").where(
+            F.col("cutoff").isNull() | (F.col("week") >= F.col("cutoff"))
+        )
+        kept.groupBy("week").agg(
+            F.count(F.lit(1)).alias("rows"), F.sum("units").alias("units")
+        ).write.mode("overwrite").parquet(f"{totals_dir}/batch_id={batch_id}")
+        spark.createDataFrame([(running,)], "max_week date").write.mode("overwrite").parquet(
+            f"{state_dir}/batch_id={batch_id}"
+        )
+
+    _run(rows.writeStream.foreachBatch(save), checkpoint_dir)
+    return spark.read.parquet(totals_dir).groupBy("week").agg(
+        F.sum("rows").alias("rows"), F.coalesce(F.sum("units"), F.lit(0)).alias("units")
     )
 
 
@@ -149,7 +180,7 @@ def latest_updates(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFr
 
 
 def stream_delivery_counts(spark: SparkSession, landing_dir: str, schema: str, out_dir: str, checkpoint_dir: str,
-                           late_days: int = 7, files_per_trigger: int = 8) -> DataFrame:
+                           late_days: int = 7, files_per_trigger: int = 128) -> DataFrame:
     """Running counts per landing day: rows, distinct delivery batches, late rows.
 
     A late row's week end (read leniently) lies more than ``late_days`` before

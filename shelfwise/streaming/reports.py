@@ -11,7 +11,7 @@ FETCH_SCHEMA = "fetch_id long, fetched_at timestamp, url string, http_status int
 
 
 def stream_report_load(spark: SparkSession, landing_dir: str, table_dir: str, quarantine_dir: str,
-                       checkpoint_dir: str, files_per_trigger: int = 8) -> DataFrame:
+                       checkpoint_dir: str, files_per_trigger: int = 128) -> DataFrame:
     """Parse each arriving fetch once; append valid reports, quarantine the rest.
 
     Valid reports (status 200, one JSON object, a real day-first UpdateDate)
