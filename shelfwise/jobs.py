@@ -23,6 +23,9 @@ from shelfwise.operators import conform as conform_ops
 from shelfwise.operators import projection
 from shelfwise.operators.joins import join_product_lookup as join_products
 from shelfwise.plans import loads, products as product_plans, reports, sales, stores as store_plans
+from shelfwise.plans.oracle_sql import (
+    LATEST_DUMP as LATEST_DUMP_SQL, backfill_sql, conformed_facts_sql, product_transactions_sql, upc_sql, week_sql,
+)
 from shelfwise.schemas import EXPORT_COLUMNS, PRODUCT_DUMP_COLUMNS
 from shelfwise.sinks.warehouse import Warehouse
 from shelfwise.sinks.zones import LANDING, Zones
@@ -346,11 +349,16 @@ def _loaded_week_and_dimension(spark: SparkSession, source_dir: str, job: str, w
     m = _movement(spark, source_dir)
     for run in weeks:
         loads.weekly_movement_load(spark, m, env.warehouse, env.zones, run)
-    dump = sales.dump_rows(_products(spark, source_dir), LATEST_DUMP)
-    loads.refresh_product_dimension(spark, dump, env.warehouse, env.zones, "product-2012-01-05T0700")
+    _refresh_products(spark, source_dir, env)
     return env
 
 
+def _refresh_products(spark: SparkSession, source_dir: str, env: Environment) -> None:
+    """Process every product dump up to the latest, leaving the last passing one loaded."""
+    dumps = _products(spark, source_dir).where(F.col("dumped_at") <= F.to_timestamp(F.lit(LATEST_DUMP)))
+    loads.refresh_product_dimension_runs(spark, dumps, env.warehouse, env.zones)
+
+
 def product_transactions_append(spark: SparkSession, source_dir: str) -> DataFrame:
     env = _loaded_week_and_dimension(spark, source_dir, "product_transactions_append", [RUN_DATE])
     return loads.product_transactions_append(env.warehouse, RUN_DATE)
@@ -374,8 +382,7 @@ def product_transactions_replace_week(spark: SparkSession, source_dir: str) -> D
 def _backfilled_transactions(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
     env = Environment(spark, job)
     loads.movement_backfill(spark, _movement(spark, source_dir), env.warehouse, BACKFILL_START, BACKFILL_END)
-    dump = sales.dump_rows(_products(spark, source_dir), LATEST_DUMP)
-    loads.refresh_product_dimension(spark, dump, env.warehouse, env.zones, "product-2012-01-05T0700")
+    _refresh_products(spark, source_dir, env)
     return loads.product_transactions_backfill(env.warehouse)
 
 
@@ -424,14 +431,104 @@ def conform_movement_text(spark: SparkSession, text_rows: DataFrame) -> DataFram
     return c.withColumn("price10", (F.col("price")).try_cast("decimal(10,2)"))
 
 
-def export_stores_to(spark: SparkSession, source_dir: str, path: str) -> None:
-    """Write the store table as dump text to ``path``."""
-    write_dump(_stores(spark, source_dir), path)
+# --------------------------------------------------------------------------
+# DuckDB reference SQL of the jobs above, over views named after the source tables.
 
+SELECT_FACT_COLUMNS_SQL = (
+    "SELECT week_end_date, store_num, upc, units, visits, hhs, spend, price, base_price, feature, "
+    "display, tpr_only FROM movement"
+)
 
-def store_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return export_lines(_stores(spark, source_dir))
+FILTER_WEEK_SQL = """
+SELECT DATE '2009-01-08' AS run_date, * FROM movement WHERE week_end_date = '07-Jan-09'
+UNION ALL
+SELECT DATE '2011-12-29' AS run_date, * FROM movement WHERE week_end_date = '28-Dec-11'
+"""
 
+JOIN_PRODUCT_LOOKUP_SQL = f"""
+WITH p AS (SELECT {upc_sql()} AS upc_n, description, category FROM products WHERE dumped_at = {LATEST_DUMP_SQL})
+SELECT p.upc_n AS upc, m.store_num, m.week_end_date, m.units, m.price, p.description, p.category
+FROM movement m JOIN p ON {upc_sql('m.upc')} = p.upc_n
+"""
+
+WEEK_LABEL_ANOMALIES_SQL = f"""
+WITH l AS (SELECT week_end_date AS label, {week_sql()} AS week FROM movement),
+k AS (SELECT week, CASE WHEN label IS NULL THEN 'null'
+                        WHEN label = strftime(week, '%d-%b-%y') THEN NULL
+                        WHEN label = strftime(week, '%-d-%b-%y') THEN 'unpadded'
+                        WHEN lower(label) = lower(strftime(week, '%d-%b-%y')) THEN 'case'
+                        ELSE 'other' END AS kind FROM l)
+SELECT week, kind, count(*) AS rows FROM k WHERE kind IS NOT NULL GROUP BY ALL
+"""
 
-def run_dates(start: str, end: str) -> list[dt.date]:
-    return loads.week_range(start, end)
+APPROX_TOP_PRODUCTS_SQL = f"""
+WITH u AS (SELECT {upc_sql()} AS upc, sum(units) AS units FROM movement
+           WHERE upc IS NOT NULL AND units > 0 GROUP BY 1)
+SELECT upc, CAST(units AS DOUBLE) AS est_units FROM u WHERE units >= 0.01 * (SELECT sum(units) FROM u)
+"""
+
+WEEKLY_MOVEMENT_LOAD_SQL = conformed_facts_sql("week_end_date = '09-Jun-10'", "DATE '2010-06-09'")
+FILTER_PARTITION_SQL = WEEKLY_MOVEMENT_LOAD_SQL
+MOVEMENT_BACKFILL_SQL = backfill_sql(BACKFILL_START, BACKFILL_END)
+
+OVERWRITE_PARTITION_SQL = """
+SELECT DATE '2010-06-09' AS execution_date, CAST(0 AS BIGINT) AS row_count
+UNION ALL
+SELECT DATE '2010-06-16', count(*) FROM movement WHERE week_end_date = '16-Jun-10'
+"""
+
+MOVEMENT_PARTITION_READINESS_SQL = f"""
+WITH loaded AS ({backfill_sql('2009-01-14', '2011-06-29')}),
+parts AS (SELECT CAST(w AS DATE) AS d FROM generate_series(DATE '2009-01-14', DATE '2011-06-29', INTERVAL 7 DAY) t(w)),
+wanted AS (SELECT CAST(w AS DATE) AS d FROM generate_series(DATE '{BACKFILL_START}', DATE '{BACKFILL_END}', INTERVAL 7 DAY) t(w))
+SELECT wanted.d AS wanted_date, parts.d IS NOT NULL AS present,
+       CASE WHEN parts.d IS NOT NULL THEN (SELECT count(*) FROM loaded WHERE execution_date = wanted.d) END AS row_count
+FROM wanted LEFT JOIN parts ON wanted.d = parts.d
+"""
+
+LATE_WEEK_RELOAD_SQL = f"""
+WITH w AS (SELECT CAST(w AS DATE) AS d, strftime(w, '%d-%b-%y') AS label
+           FROM generate_series(DATE '{BACKFILL_START}', DATE '{BACKFILL_END}', INTERVAL 7 DAY) t(w))
+SELECT w.d AS week,
+       count(*) FILTER (WHERE m.received_at < CAST(w.d + INTERVAL 2 DAY AS TIMESTAMPTZ)) AS first_rows,
+       count(*) AS final_rows,
+       count(*) FILTER (WHERE m.received_at >= CAST(w.d + INTERVAL 2 DAY AS TIMESTAMPTZ)) > 0 AS reloaded
+FROM movement m JOIN w ON m.week_end_date = w.label
+GROUP BY w.d
+"""
+
+PUBLISH_ZONE_SQL = "SELECT * FROM movement WHERE week_end_date = '16-Jun-10'"
+
+STORE_DIMENSION_REFRESH_SQL = """
+SELECT TRY_CAST(store_id AS INTEGER) AS store_id, left(store_name, 100) AS store_name,
+       left(address_city_name, 300) AS address_city_name,
+       left(address_state_prov_code, 2) AS address_state_prov_code, left(msa_code, 100) AS msa_code,
+       left(seg_value_name, 100) AS seg_value_name, parking_space_qty, sales_area_size_num, avg_weekly_baskets
+FROM stores
+"""
+
+OVERWRITE_DIMENSION_SQL = STORE_DIMENSION_REFRESH_SQL + " WHERE seg_value_name = 'VALUE'"
+
+PRODUCT_TRANSACTIONS_APPEND_SQL = product_transactions_sql(
+    conformed_facts_sql("week_end_date = '09-Jun-10'", "DATE '2010-06-09'")
+)
+
+APPEND_PARTITIONS_SQL = product_transactions_sql(
+    conformed_facts_sql("week_end_date = '09-Jun-10'", "DATE '2010-06-09'")
+    + " UNION ALL " + conformed_facts_sql("week_end_date = '09-Jun-10'", "DATE '2010-06-09'")
+    + " UNION ALL " + conformed_facts_sql("week_end_date = '16-Jun-10'", "DATE '2010-06-16'")
+)
+
+PRODUCT_TRANSACTIONS_REPLACE_WEEK_SQL = product_transactions_sql(
+    conformed_facts_sql("week_end_date IN ('09-Jun-10')", "DATE '2010-06-09'")
+    + " UNION ALL " + conformed_facts_sql("week_end_date = '16-Jun-10'", "DATE '2010-06-16'")
+)
+
+PRODUCT_TRANSACTIONS_BACKFILL_SQL = product_transactions_sql(backfill_sql(BACKFILL_START, BACKFILL_END))
+
+PRODUCT_TRANSACTIONS_SUMMARY_SQL = f"""
+WITH t AS ({PRODUCT_TRANSACTIONS_BACKFILL_SQL})
+SELECT execution_date, product_description, count(*) AS rows, sum(units) AS units, sum(visits) AS visits,
+       min(price) AS min_price, max(price) AS max_price
+FROM t GROUP BY ALL
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.codes import normalize_upc
 from shelfwise.functions.sizes import size_status, size_to_litres, stored_litres
 from shelfwise.operators.quality import expect_between
-from shelfwise.plans.oracle_sql import upc_sql
+from shelfwise.plans.oracle_sql import LATEST_DUMP, SIZES_CTE, VERDICTS_CTE, upc_sql
 from shelfwise.schemas import PRODUCT_DUMP_COLUMNS
 
 # Bounds of the product size check, in litres (inclusive).
@@ -119,3 +119,68 @@ def product_dump_changes(products: DataFrame) -> DataFrame:
         F.col("b.description").alias("description_before"),
         F.col("a.description").alias("description_after"),
     ).where(F.col("change").isNotNull())
+
+
+SIZE_TO_LITRES_SQL = f"""
+WITH {SIZES_CTE}
+SELECT dumped_at, upc, product_size, litres, status,
+       TRY_CAST(CAST(litres AS VARCHAR) AS DECIMAL(38,2)) AS stored
+FROM sizes
+"""
+
+EXPECT_SIZE_BETWEEN_SQL = f"""
+WITH {SIZES_CTE}
+SELECT dumped_at, count(*) AS element_count,
+       count(*) FILTER (WHERE litres IS NULL OR isnan(litres)) AS missing_count,
+       count(*) FILTER (WHERE litres < 0 OR litres > 2) AS unexpected_count,
+       count(*) FILTER (WHERE litres < 0 OR litres > 2) = 0 AS success
+FROM sizes GROUP BY dumped_at
+"""
+
+SIZE_QUALITY_GATE_SQL = f"""
+WITH {SIZES_CTE},
+v AS (SELECT dumped_at,
+             CASE WHEN count(*) FILTER (WHERE status = 'error') > 0 THEN 'unparseable'
+                  WHEN count(*) FILTER (WHERE litres < 0 OR litres > 2) > 0 THEN 'out_of_range'
+                  ELSE 'ok' END AS reason
+      FROM sizes GROUP BY dumped_at)
+SELECT dumped_at, reason = 'ok' AS accepted, reason FROM v
+"""
+
+# The lookup after each run: the rows of the last accepted dump so far.
+PRODUCT_DIMENSION_REFRESH_SQL = f"""
+WITH {SIZES_CTE}, {VERDICTS_CTE},
+runs AS (SELECT dumped_at AS run, accepted,
+                max(CASE WHEN accepted THEN dumped_at END) OVER (ORDER BY dumped_at
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS source
+         FROM verdicts)
+SELECT r.run AS run_dumped_at, r.accepted AS run_accepted, {upc_sql('s.upc')} AS upc, s.description,
+       s.manufacturer, s.category, s.sub_category,
+       TRY_CAST(CAST(s.litres AS VARCHAR) AS DECIMAL(38,2)) AS product_size
+FROM runs r JOIN sizes s ON s.dumped_at = r.source
+"""
+
+PRODUCT_DUMP_CHANGES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM products),
+s AS (SELECT dumped_at, upc,
+             list_sort(list((description, manufacturer, category, sub_category, product_size))) AS value,
+             min(description) AS description
+      FROM d GROUP BY dumped_at, upc),
+p AS (SELECT dumped_at AS after, lag(dumped_at) OVER (ORDER BY dumped_at) AS before
+      FROM (SELECT DISTINCT dumped_at FROM products)),
+a AS (SELECT p.after AS pair, s.* FROM p JOIN s ON s.dumped_at = p.after WHERE p.before IS NOT NULL),
+b AS (SELECT p.after AS pair, s.* FROM p JOIN s ON s.dumped_at = p.before WHERE p.before IS NOT NULL)
+SELECT coalesce(a.pair, b.pair) AS dumped_at, coalesce(a.upc, b.upc) AS upc,
+       CASE WHEN b.pair IS NULL THEN 'added' WHEN a.pair IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.description AS description_before, a.description AS description_after
+FROM a FULL JOIN b ON a.pair = b.pair AND a.upc IS NOT DISTINCT FROM b.upc
+WHERE a.pair IS NULL OR b.pair IS NULL OR a.value <> b.value
+"""
+
+PREVIEW_ROWS_SQL = f"""
+SELECT upc, description, manufacturer, category, sub_category, product_size FROM products
+WHERE dumped_at = {LATEST_DUMP}
+ORDER BY upc NULLS FIRST, description NULLS FIRST, manufacturer NULLS FIRST, category NULLS FIRST,
+         sub_category NULLS FIRST, product_size NULLS FIRST
+LIMIT 10
+"""

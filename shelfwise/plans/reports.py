@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import as_date, parse_report_timestamp
+from shelfwise.plans.oracle_sql import REPORT_DOCS_CTE, REPORT_FIELDS_SQL
 from shelfwise.schemas import REPORT_COUNT_FIELDS, REPORT_SOURCE_TYPE
 
 TEXT_FIELDS = ["AreaCode", "AreaName", "Notes"]
@@ -149,3 +150,62 @@ def latest_bodies(fetches: DataFrame) -> DataFrame:
         .groupBy("url").agg(last.alias("body"))
         .select(area.alias("area_code"), "url", "body")
     )
+
+
+NORMALIZE_REPORT_DATE_SQL = f"""
+WITH {REPORT_DOCS_CTE}
+SELECT fetch_id, update_text, strftime(update_ts, '%Y-%m-%d') AS update_date, update_ts IS NOT NULL AS valid
+FROM parsed WHERE http_status = 200 AND is_object
+"""
+
+FILTER_REPORT_DATE_SQL = f"""
+WITH {REPORT_DOCS_CTE}
+SELECT fetch_id, update_text, strftime(update_ts, '%Y-%m-%d') AS update_date
+FROM parsed WHERE http_status = 200 AND is_object AND CAST(update_ts AS DATE) = DATE '2021-08-15'
+"""
+
+REPORT_FETCH_FAILURES_SQL = f"""
+WITH {REPORT_DOCS_CTE}
+SELECT CAST(fetched_at AS DATE) AS fetch_date, reason, count(*) AS fetches
+FROM reasoned WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+REPORT_JSON_TO_ROWS_SQL = f"""
+WITH {REPORT_DOCS_CTE}
+SELECT fetch_id, update_text AS UpdateDate, {REPORT_FIELDS_SQL}
+FROM parsed WHERE http_status = 200 AND is_object
+"""
+
+REPORT_DAILY_SERIES_SQL = f"""
+WITH {REPORT_DOCS_CTE},
+v AS (SELECT *, {REPORT_FIELDS_SQL} FROM reasoned WHERE reason IS NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY AreaCode, CAST(update_ts AS DATE)
+                                   ORDER BY update_ts DESC, fetched_at DESC, fetch_id DESC) AS rn,
+             count(*) OVER (PARTITION BY AreaCode, CAST(update_ts AS DATE)) AS fetches
+      FROM v WHERE AreaCode IS NOT NULL)
+SELECT AreaCode AS area_code, CAST(update_ts AS DATE) AS report_date, AreaName AS area_name,
+       CasesTotal AS cases_total, CasesNew AS cases_new, Deaths AS deaths_total, DeathsNew AS deaths_new,
+       fetch_id, fetches
+FROM r WHERE rn = 1
+"""
+
+REPORT_ROLLING_NEW_CASES_SQL = f"""
+WITH series AS ({REPORT_DAILY_SERIES_SQL})
+SELECT area_code, report_date, cases_new,
+       avg(cases_new) OVER w AS rolling_mean, CAST(count(cases_new) OVER w AS INTEGER) AS days_used
+FROM series
+WINDOW w AS (PARTITION BY area_code ORDER BY report_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+"""
+
+# Report table rows of one run date (the daily load appends these).
+DAILY_REPORT_LOAD_SQL = f"""
+WITH {REPORT_DOCS_CTE}
+SELECT CAST(update_ts AS DATE) AS UpdateDate, {REPORT_FIELDS_SQL}
+FROM reasoned WHERE reason IS NULL AND CAST(update_ts AS DATE) = DATE '2021-08-15'
+"""
+
+REPLACE_REPORT_DATE_SQL = f"""
+WITH {REPORT_DOCS_CTE}
+SELECT CAST(update_ts AS DATE) AS UpdateDate, {REPORT_FIELDS_SQL}
+FROM reasoned WHERE reason IS NULL AND CAST(update_ts AS DATE) IN (DATE '2021-08-15', DATE '2021-08-16')
+"""
