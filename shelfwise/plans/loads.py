@@ -168,13 +168,15 @@ _PRODUCT_TEXT = [(c, "string") for c in PRODUCT_DUMP_COLUMNS]
 
 
 def convert_products(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Product rows in table form: normalised code, text unchanged, size in litres
-    rounded half up to two places. Columns in ``keep`` follow."""
+    """Product rows in table form: normalised code, text cut to its declared
+    length (as a text table load does), size in litres rounded half up to two
+    places. Columns in ``keep`` follow."""
     d = with_litres(rows)
-    return d.select(
+    table = d.select(
         normalize_upc(F.col("upc")).alias("upc"), "description", "manufacturer", "category",
         "sub_category", F.col("stored").alias("product_size"), *(keep or []),
     )
+    return conform(table, DIM_PRODUCT_LOOKUP, keep=keep)
 
 
 def size_check(rows: DataFrame) -> DataFrame:

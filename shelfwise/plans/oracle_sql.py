@@ -94,7 +94,7 @@ VERDICTS_CTE = """verdicts AS (
 # the rows of the last dump that passed the gate.
 PRODUCT_LOOKUP_CTE = (
     f"{SIZES_CTE}, {VERDICTS_CTE}, "
-    f"dim AS (SELECT {upc_sql()} AS upc_n, description FROM sizes WHERE dumped_at = "
+    f"dim AS (SELECT left({upc_sql()}, 100) AS upc_n, left(description, 300) AS description FROM sizes WHERE dumped_at = "
     f"(SELECT max(dumped_at) FROM verdicts WHERE accepted AND dumped_at <= {LATEST_DUMP}))"
 )
 
