@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The store segments a clean dump uses, spelled exactly.
@@ -16,7 +16,13 @@ def store_code_anomalies(stores: DataFrame) -> DataFrame:
     segment, name_spaces, name_length, id_repeated.
     """
     state, seg, name = F.col("address_state_prov_code"), F.col("seg_value_name"), F.col("store_name")
-    repeated = F.count(F.lit(1)).over(Window.partitionBy("store_id")) > 1
+    # Rows per id come from an aggregate joined back (null-safe), so an id
+    # repeated in many rows never gathers them all in one window partition.
+    per_id = stores.groupBy("store_id").agg(F.count(F.lit(1)).alias("_id_rows"))
+    stores = stores.join(per_id, stores.store_id.eqNullSafe(per_id.store_id), "left").select(
+        stores["*"], per_id["_id_rows"]
+    )
+    repeated = F.col("_id_rows") > 1
     checks = [
         ("state_length", F.length(state) != 2),
         ("state_case", state.rlike(r"\p{Ll}")),
