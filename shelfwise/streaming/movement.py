@@ -66,7 +66,9 @@ def stream_first_deliveries(spark: SparkSession, landing_dir: str, schema: str,
     one is emitted and restarts the window. The state of a sale times out once
     the event-time watermark (the latest arrival seen) passes its window, so
     state stays bounded by the sales of the last ``window_days``. Rows of one
-    sale are ordered by (received_at, batch_id) within each micro-batch.
+    sale are ordered by (received_at, batch_id) within each micro-batch; copies
+    arriving at the same moment collapse before ordering, so a sale delivered
+    many times does not need its copies in memory at once.
     Returns the emitted rows (an exactly-once file sink).
     """
     window_us = window_days * 86_400 * 1_000_000
@@ -80,13 +82,23 @@ def stream_first_deliveries(spark: SparkSession, landing_dir: str, schema: str,
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(pdfs)).sort_values(["_t", "batch_id"], kind="stable")
+        # Rows of one sale differ only in their delivery columns. Reduce them,
+        # chunk by chunk, to one candidate per arrival time (smallest batch_id
+        # first), so memory is bounded by distinct arrival times, not by how
+        # many copies of the sale were delivered.
+        template, candidates = None, {}
+        for pdf in pdfs:
+            if template is None and len(pdf):
+                template = pdf.iloc[:1]
+            best = pdf.sort_values(["_t", "batch_id"], kind="stable").drop_duplicates("_t")
+            for t, b, r in zip(best["_t"].tolist(), best["batch_id"].tolist(), best["received_at"].tolist()):
+                if t not in candidates or b < candidates[t][0]:
+                    candidates[t] = (b, r)
         last = state.get[0] if state.exists else None
-        keep = []
-        for t in pdf["_t"].tolist():
-            emit = last is None or t - last > window_us
-            keep.append(emit)
-            if emit:
+        emitted = []
+        for t in sorted(candidates):
+            if last is None or t - last > window_us:
+                emitted.append(candidates[t])
                 last = t
         state.update((int(last),))
         expires_ms = (int(last) + window_us) // 1000
@@ -94,9 +106,11 @@ def stream_first_deliveries(spark: SparkSession, landing_dir: str, schema: str,
             state.setTimeoutTimestamp(expires_ms)
         else:
             state.remove()
-        out = pdf[keep]
-        if len(out):
-            yield out[out_cols]
+        if emitted:
+            out = pd.concat([template[out_cols]] * len(emitted), ignore_index=True)
+            out["batch_id"] = [b for b, _ in emitted]
+            out["received_at"] = [r for _, r in emitted]
+            yield out
 
     deduped = (
         rows.withWatermark("received_at", "0 seconds")
