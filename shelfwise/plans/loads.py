@@ -239,10 +239,15 @@ def refresh_product_dimension_runs(spark: SparkSession, products: DataFrame, wh:
 
     checked = with_litres(raw)
     unexpected = (F.col("litres") < SIZE_MIN_LITRES) | (F.col("litres") > SIZE_MAX_LITRES)
-    verdicts = checked.groupBy("dump").agg(
-        F.count_if(F.col("status") == "error").alias("unreadable"),
+    report = checked.groupBy("dump").agg(
+        F.count(F.lit(1)).alias("element_count"),
+        F.count_if(F.col("litres").isNull() | F.isnan("litres")).alias("missing_count"),
         F.count_if(~F.isnan("litres") & unexpected).alias("unexpected"),
-    ).collect()
+        F.count_if(F.col("status") == "error").alias("unreadable"),
+    ).withColumn("success", (F.col("unexpected") == 0) & (F.col("unreadable") == 0))
+    # The range check of every dump, kept beside the landed dumps.
+    report_path = zones.publish(report, LANDING, "product_dump_checks")
+    verdicts = spark.read.parquet(report_path).collect()
     accepted = sorted(r["dump"] for r in verdicts if r["unreadable"] == 0 and r["unexpected"] == 0)
     runs = sorted(r["dump"] for r in verdicts)
 

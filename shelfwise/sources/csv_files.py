@@ -67,3 +67,30 @@ def read_csv_skip_title(spark: SparkSession, files: list[str]) -> DataFrame:
         cond = F.col(f"`{n}`") == F.lit(n)
         is_header = cond if is_header is None else is_header & cond
     return df.where(~F.coalesce(is_header, F.lit(False))).select(*[F.col(f"`{n}`") for n in named])
+
+
+def read_csv(spark: SparkSession, path: str | list[str], header: bool = True, infer_schema: bool = False,
+             schema: str | None = None, multi_line: bool = False) -> DataFrame:
+    """Read CSV files with or without a header line.
+
+    Without a header, columns are named ``_c0``, ``_c1``, ... by position.
+    ``infer_schema`` samples the data for column types (one extra pass); pass
+    ``schema`` instead for large inputs. Quoted fields follow RFC 4180.
+    """
+    reader = (
+        spark.read.option("header", header).option("quote", '"').option("escape", '"')
+        .option("multiLine", multi_line).option("emptyValue", _EMPTY_MARK)
+    )
+    if schema is not None:
+        reader = reader.schema(schema)
+    elif infer_schema:
+        reader = reader.option("inferSchema", True)
+    df = reader.csv(path)
+    text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    return df.select(
+        *[
+            (F.when(F.col(f"`{c}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`")) if c in text_cols
+             else F.col(f"`{c}`")).alias(c)
+            for c in df.columns
+        ]
+    )

@@ -116,3 +116,18 @@ def test_csv_records_round_trip(spark, tmp_path):
     header.union(recs).coalesce(1).write.option("lineSep", "\n").text(str(tmp_path / "csv"))
     back = read_csv_header(spark, str(tmp_path / "csv"))
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_read_csv_without_header_and_with_inference(spark, tmp_path):
+    from shelfwise.sources.csv_files import read_csv
+    from shelfwise.sources.json_documents import read_json_documents
+
+    # Made-up export lines.
+    (tmp_path / "a.csv").write_text('1,"x, y",2.50\n2,,3\n')
+    plain = read_csv(spark, str(tmp_path / "a.csv"), header=False)
+    assert [tuple(r) for r in plain.orderBy("_c0").collect()] == [("1", "x, y", "2.50"), ("2", None, "3")]
+    typed = read_csv(spark, str(tmp_path / "a.csv"), header=False, infer_schema=True)
+    assert typed.schema["_c0"].dataType.simpleString() == "int"
+    (tmp_path / "doc.json").write_text('{"UpdateDate": "24/05/2021 11:37",\n "Source": {"agency": "x", "revision": 2}}')
+    doc = read_json_documents(spark, str(tmp_path / "doc.json")).first()
+    assert doc.UpdateDate == "24/05/2021 11:37" and doc.Source.revision == 2
