@@ -257,8 +257,7 @@ def write_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     env = Environment(spark, "write_csv")
     dump = sales.dump_rows(_products(spark, source_dir), LATEST_DUMP).select(*PRODUCT_DUMP_COLUMNS)
     records = dump.select(csv_record([F.col(c) for c in PRODUCT_DUMP_COLUMNS]).alias("record"))
-    path = env.zones.publish_csv_records(records, "cleaned", "product")
-    del path
+    env.zones.publish_csv_records(records, "cleaned", "product")
     return records
 
 
@@ -532,3 +531,36 @@ SELECT execution_date, product_description, count(*) AS rows, sum(units) AS unit
        min(price) AS min_price, max(price) AS max_price
 FROM t GROUP BY ALL
 """
+
+
+def _dump_field_sql(c: str) -> str:
+    esc = f"replace(replace(replace(replace(CAST({c} AS VARCHAR), '\\', '\\\\'), chr(9), '\\t'), chr(10), '\\n'), chr(13), '\\r')"
+    return f"coalesce({esc}, '\\N')"
+
+
+TABLE_EXPORT_SQL = "SELECT concat_ws(chr(9), " + ", ".join(
+    _dump_field_sql(c) for c in [
+        "store_id", "store_name", "address_city_name", "address_state_prov_code", "msa_code", "seg_value_name",
+        "parking_space_qty", "sales_area_size_num", "avg_weekly_baskets",
+    ]
+) + ") AS line FROM stores"
+
+
+def _csv_field_sql(c: str) -> str:
+    return (
+        f"CASE WHEN {c} IS NULL THEN '' "
+        f"WHEN regexp_matches({c}, '[,\"\\r\\n]') OR starts_with({c}, ' ') OR ends_with({c}, ' ') OR {c} = '' "
+        f"THEN '\"' || replace({c}, '\"', '\"\"') || '\"' ELSE {c} END"
+    )
+
+
+WRITE_CSV_SQL = (
+    "SELECT " + " || ',' || ".join(_csv_field_sql(c) for c in PRODUCT_DUMP_COLUMNS)
+    + f" AS record FROM products WHERE dumped_at = {LATEST_DUMP_SQL}"
+)
+
+LAND_RAW_REPORT_SQL = """
+SELECT 'A00000' AS area_code, body FROM report_fetches
+WHERE url = 'https://reports.example.test/api/open/today?area=A00000' AND body IS NOT NULL
+ORDER BY fetched_at DESC, fetch_id DESC LIMIT 1
+"""
