@@ -31,7 +31,14 @@ from shelfwise.plans.oracle_sql import DIM_CATEGORY_CTE, SALES_CTE, upc_sql, wee
 
 
 def sales(movement: DataFrame) -> DataFrame:
-    """Distinct sales with ``week`` (lenient) and ``upc`` normalised."""
+    """Distinct sales with ``week`` (lenient) and ``upc`` normalised.
+
+    ``movement`` is either delivered rows or a sales table written by
+    :func:`materialize_sales` (recognised by its ``week`` column and the
+    absence of delivery columns), which is returned as it is.
+    """
+    if "week" in movement.columns and "received_at" not in movement.columns:
+        return movement
     return (
         distinct_sales(movement)
         .withColumn("week", parse_week_label(F.col("week_end_date")))
@@ -39,6 +46,20 @@ def sales(movement: DataFrame) -> DataFrame:
     )
 
 
+def materialize_sales(spark, movement: DataFrame, path: str) -> DataFrame:
+    """Write the distinct sales once, partitioned by week, and return them.
+
+    Every analysis here starts from distinct sales, a shuffle of all delivered
+    rows on every sale column. On a large deployment that shuffle is paid
+    once per load by writing the sales table, and the analyses are pointed at
+    it instead of at the deliveries: they then skip de-duplication and prune
+    week partitions when filtered by week. Rows whose week label cannot be
+    read land in the partition ``week=__HIVE_DEFAULT_PARTITION__`` (null week).
+    """
+    sales(movement).write.mode("overwrite").partitionBy("week").parquet(path)
+    return spark.read.parquet(path)
+
+
 def dump_rows(products: DataFrame, dumped_at: str | None = None) -> DataFrame:
     """Rows of one product dump; ``dumped_at`` as 'yyyy-MM-dd HH:mm[:ss]' in the
     session time zone, or the latest dump when None."""

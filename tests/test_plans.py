@@ -37,3 +37,20 @@ def test_sales_are_aggregated_before_the_product_join(spark, sf0001):
     join_at = plan.find("Join LeftOuter")
     assert join_at != -1
     assert "Aggregate [week" in plan[join_at:], "sales must be aggregated per week and product below the join"
+
+
+def test_materialized_sales_give_the_same_analyses(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+
+    from shelfwise.plans import sales
+
+    movement = read_table(spark, odd, "movement")
+    table = sales.materialize_sales(spark, movement, str(tmp_path / "sales"))
+    products = read_table(spark, odd, "products")
+    for fn, args in [(sales.weekly_store_totals, ()), (sales.top_products_per_week, ()),
+                     (sales.weekly_category_sales, (products, jobs.LATEST_DUMP))]:
+        a = sorted(map(repr, fn(movement, *args).collect()))
+        b = sorted(map(repr, fn(table, *args).collect()))
+        assert a == b, fn.__name__
+    plan = _plan(sales.weekly_store_totals(table.where(F.col("week") == "2010-06-09")))
+    assert "PartitionFilters" in plan and "2010-06-09" in plan
