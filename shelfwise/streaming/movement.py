@@ -83,17 +83,18 @@ def stream_first_deliveries(spark: SparkSession, landing_dir: str, schema: str,
             state.remove()
             return
         # Rows of one sale differ only in their delivery columns. Reduce them,
-        # chunk by chunk, to one candidate per arrival time (smallest batch_id
-        # first), so memory is bounded by distinct arrival times, not by how
-        # many copies of the sale were delivered.
+        # chunk by chunk, to one candidate per arrival time (smallest batch_id),
+        # so memory is bounded by distinct arrival times, not by how many
+        # copies of the sale were delivered.
         template, candidates = None, {}
         for pdf in pdfs:
-            if template is None and len(pdf):
-                template = pdf.iloc[:1]
-            best = pdf.sort_values(["_t", "batch_id"], kind="stable").drop_duplicates("_t")
-            for t, b, r in zip(best["_t"].tolist(), best["batch_id"].tolist(), best["received_at"].tolist()):
+            if not len(pdf):
+                continue
+            if template is None:
+                template = pdf
+            for i, (t, b) in enumerate(zip(pdf["_t"].tolist(), pdf["batch_id"].tolist())):
                 if t not in candidates or b < candidates[t][0]:
-                    candidates[t] = (b, r)
+                    candidates[t] = (b, pdf, i)
         last = state.get[0] if state.exists else None
         emitted = []
         for t in sorted(candidates):
@@ -106,11 +107,10 @@ def stream_first_deliveries(spark: SparkSession, landing_dir: str, schema: str,
             state.setTimeoutTimestamp(expires_ms)
         else:
             state.remove()
-        if emitted:
-            out = pd.concat([template[out_cols]] * len(emitted), ignore_index=True)
-            out["batch_id"] = [b for b, _ in emitted]
-            out["received_at"] = [r for _, r in emitted]
-            yield out
+        if len(emitted) == 1 and len(template) == 1:
+            yield template[out_cols]
+        elif emitted:
+            yield pd.concat([frame.iloc[[i]][out_cols] for _, frame, i in emitted], ignore_index=True)
 
     deduped = (
         rows.withWatermark("received_at", "0 seconds")
