@@ -70,22 +70,33 @@ class Warehouse:
 
     def overwrite_table(self, table: str, df: DataFrame) -> None:
         """Replace all rows of an unpartitioned table (columns by position)."""
-        with self._view(df) as v:
+        with self._view(df.hint("rebalance")) as v:
             self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} SELECT {self._select_list(df)} FROM {v}")
 
     def overwrite_partition(self, table: str, df: DataFrame, value: str | dt.date,
                             column: str = "execution_date") -> None:
         """Replace partition ``column = value`` with ``df`` (data columns only)."""
         d = as_date(value).isoformat()
-        with self._view(df) as v:
+        with self._view(df.hint("rebalance")) as v:
             self.spark.sql(
                 f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (`{column}` = DATE'{d}') "
                 f"SELECT {self._select_list(df)} FROM {v}"
             )
 
+    def _sized(self, table: str, df: DataFrame) -> DataFrame:
+        """Rebalance rows by the table's partition column before writing.
+
+        Adaptive execution then sizes the write tasks: a small partition is
+        written by one task (one file), a large one is split over several
+        tasks, so files stay near the advisory partition size instead of one
+        file per input task and partition.
+        """
+        parts = [c.name for c in self.spark.catalog.listColumns(table, self.database) if c.isPartition]
+        return df.hint("rebalance", *[F.col(f"`{c}`") for c in parts if c in df.columns])
+
     def append(self, table: str, df: DataFrame) -> None:
         """Append by position; for a partitioned table the last column is the partition."""
-        df.write.insertInto(f"{self.database}.{table}", overwrite=False)
+        self._sized(table, df).write.insertInto(f"{self.database}.{table}", overwrite=False)
 
     @contextmanager
     def _dynamic_overwrite(self):
@@ -100,7 +111,7 @@ class Warehouse:
     def overwrite_partitions(self, table: str, df: DataFrame) -> None:
         """Replace exactly the partitions present in ``df`` (last column is the partition)."""
         with self._dynamic_overwrite():
-            df.write.insertInto(f"{self.database}.{table}", overwrite=True)
+            self._sized(table, df).write.insertInto(f"{self.database}.{table}", overwrite=True)
 
     def add_partitions(self, table: str, values: list[dt.date], column: str = "execution_date") -> None:
         """Register (possibly empty) partitions that do not exist yet."""
