@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.codes import normalize_upc
+from shelfwise.operators.skew import salted_join
 
 
-def join_product_lookup(facts: DataFrame, products: DataFrame, key: str = "upc") -> DataFrame:
+def join_product_lookup(facts: DataFrame, products: DataFrame, key: str = "upc",
+                        hot_share: float = 0.01, buckets: int = 32, force_salting: bool = False) -> DataFrame:
     """Inner equi-join of facts to products on the normalised product code.
 
     Facts with a null code or no matching product are dropped; a code that
@@ -16,17 +18,20 @@ def join_product_lookup(facts: DataFrame, products: DataFrame, key: str = "upc")
     leading zeros of all-digit codes, so '0123' matches '123'. The output keeps
     the normalised code as ``key`` plus every other column of both sides.
 
-    No join hint is given: Catalyst and adaptive execution pick a broadcast
-    join when the product side is measured small, else a sort-merge join whose
-    skewed partitions (one product holds a large share of sales) adaptive
-    execution splits.
+    When the product side is estimated small, the plain join is planned and
+    Spark broadcasts it. Otherwise the join is a shuffle join in which
+    products holding at least ``hot_share`` of the sales rows are spread over
+    ``buckets`` tasks (:func:`shelfwise.operators.skew.salted_join`), so a
+    product carrying a third of all sales does not land in one task.
     """
-    f = facts.withColumn(key, normalize_upc(F.col(key))).alias("f")
-    p = products.withColumn(key, normalize_upc(F.col(key))).alias("p")
+    f = facts.withColumn(key, normalize_upc(F.col(key)))
+    p = products.withColumn(key, normalize_upc(F.col(key)))
     p_cols = [c for c in products.columns if c != key]
     f_cols = [c for c in facts.columns if c != key]
-    return f.join(p, F.col(f"f.{key}") == F.col(f"p.{key}"), "inner").select(
-        F.col(f"f.{key}").alias(key),
-        *[F.col(f"f.`{c}`") for c in f_cols],
-        *[F.col(f"p.`{c}`") for c in p_cols],
+    clash = set(p_cols) & set(f_cols)
+    p = p.select(key, *[F.col(f"`{c}`").alias(f"_p_{c}" if c in clash else c) for c in p_cols])
+    j = salted_join(f, p, key, "inner", hot_share, buckets, force_salting)
+    return j.select(
+        key, *[F.col(f"`{c}`") for c in f_cols],
+        *[F.col(f"`_p_{c}`" if c in clash else f"`{c}`").alias(c) for c in p_cols],
     )

@@ -54,3 +54,20 @@ def test_materialized_sales_give_the_same_analyses(spark, odd, tmp_path):
         assert a == b, fn.__name__
     plan = _plan(sales.weekly_store_totals(table.where(F.col("week") == "2010-06-09")))
     assert "PartitionFilters" in plan and "2010-06-09" in plan
+
+
+def test_salted_join_equals_plain_join(spark, odd):
+    from pyspark.sql import functions as F
+
+    from shelfwise.operators.joins import join_product_lookup
+    from shelfwise.plans.sales import dump_rows
+
+    facts = read_table(spark, odd, "movement").select("upc", "store_num", "units", "price")
+    dim = dump_rows(read_table(spark, odd, "products"), jobs.LATEST_DUMP).select("upc", "description", "category")
+    plain = join_product_lookup(facts, dim)
+    salted = join_product_lookup(facts, dim, hot_share=0.001, buckets=7, force_salting=True)
+    assert sorted(map(repr, plain.collect())) == sorted(map(repr, salted.collect()))
+    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+    assert salted.columns == plain.columns == ["upc", "store_num", "units", "price", "description", "category"]
+    hot = salted.where(F.col("upc") == "407100526384").count()
+    assert hot == plain.where(F.col("upc") == "407100526384").count()
