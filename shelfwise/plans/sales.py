@@ -155,9 +155,15 @@ def category_share_weekly(movement: DataFrame, products: DataFrame, dumped_at: s
     per_product = _weekly_product_sales(movement).select("week", "upc", "units")
     dim = product_categories(products, dumped_at)
     j = per_product.join(dim, "upc", "inner")
-    cat_units = F.sum("units").over(Window.partitionBy("week", "category"))
-    return j.select(
-        "week", "category", "upc", "units", cat_units.alias("category_units")
+    # Category totals come from an aggregate joined back (null-safe on the
+    # category), so a large category is never gathered in one window partition.
+    totals = j.groupBy("week", "category").agg(F.sum("units").alias("category_units"))
+    t = totals.alias("t")
+    joined = j.alias("j").join(
+        t, (F.col("j.week") == F.col("t.week")) & F.col("j.category").eqNullSafe(F.col("t.category"))
+    )
+    return joined.select(
+        F.col("j.week").alias("week"), F.col("j.category").alias("category"), "upc", "units", "category_units"
     ).withColumn(
         "share",
         F.when(F.col("category_units") != 0, F.col("units").cast("double") / F.col("category_units")),
@@ -371,15 +377,19 @@ def price_elasticity_by_category(movement: DataFrame, products: DataFrame, dumpe
         F.min("x").alias("xmin"), F.max("x").alias("xmax"),
     )
     dim = product_categories(products, dumped_at)
-    w = Window.partitionBy("category")
     j = per_product.join(dim, "upc", "inner")
-    big_n = F.sum("n").over(w)
-    j = j.withColumn("cat_mean_x", F.sum(F.col("n") * F.col("mx")).over(w) / big_n).withColumn(
-        "cat_mean_y", F.sum(F.col("n") * F.col("my")).over(w) / big_n
-    )
-    dx, dy = F.col("mx") - F.col("cat_mean_x"), F.col("my") - F.col("cat_mean_y")
+    # Category means from an aggregate joined back (null-safe), not a window:
+    # a category with many products is never gathered in one task.
+    means = j.groupBy("category").agg(
+        (F.sum(F.col("n") * F.col("mx")) / F.sum("n")).alias("mean_x"),
+        (F.sum(F.col("n") * F.col("my")) / F.sum("n")).alias("mean_y"),
+    ).alias("c")
+    j = j.alias("p").join(means, F.col("p.category").eqNullSafe(F.col("c.category"))).select(
+        "p.*", "c.mean_x", "c.mean_y"
+    )
+    dx, dy = F.col("mx") - F.col("mean_x"), F.col("my") - F.col("mean_y")
     pooled = j.groupBy("category").agg(
-        F.sum("n").alias("n"), F.first("cat_mean_x").alias("mean_x"), F.first("cat_mean_y").alias("mean_y"),
+        F.sum("n").alias("n"), F.first("mean_x").alias("mean_x"), F.first("mean_y").alias("mean_y"),
         F.sum(F.col("sxx") + F.col("n") * dx * dx).alias("ss_x"),
         F.sum(F.col("syy") + F.col("n") * dy * dy).alias("ss_y"),
         F.sum(F.col("sxy") + F.col("n") * dx * dy).alias("ss_xy"),
