@@ -24,7 +24,7 @@ from shelfwise.operators import projection
 from shelfwise.operators.joins import join_product_lookup as join_products
 from shelfwise.plans import loads, products as product_plans, reports, sales, stores as store_plans
 from shelfwise.plans.oracle_sql import (
-    LATEST_DUMP as LATEST_DUMP_SQL, backfill_sql, conformed_facts_sql, product_transactions_sql, upc_sql, week_sql,
+    LATEST_DUMP as LATEST_DUMP_SQL, SALES_CTE, backfill_sql, conformed_facts_sql, product_transactions_sql, upc_sql, week_sql,
 )
 from shelfwise.schemas import EXPORT_COLUMNS, PRODUCT_DUMP_COLUMNS
 from shelfwise.sinks.warehouse import Warehouse
@@ -201,6 +201,12 @@ def report_fetch_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_fetch_failures(_fetches(spark, source_dir))
 
 
+def sales_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the distinct sales once, partitioned by week, for the analyses to share."""
+    env = Environment(spark, "sales_snapshot")
+    return sales.materialize_sales(spark, _movement(spark, source_dir), f"{env.root}/sales")
+
+
 # --------------------------------------------------------------------------
 # Projections and joins
 
@@ -564,3 +570,10 @@ SELECT 'A00000' AS area_code, body FROM report_fetches
 WHERE url = 'https://reports.example.test/api/open/today?area=A00000' AND body IS NOT NULL
 ORDER BY fetched_at DESC, fetch_id DESC LIMIT 1
 """
+
+SALES_SNAPSHOT_SQL = f"""
+WITH {SALES_CTE}
+SELECT week_end_date, store_num, upc_n AS upc, units, visits, hhs, spend, price, base_price, feature,
+       display, tpr_only, extra_1, extra_2, week
+FROM sales
+"""
