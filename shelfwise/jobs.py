@@ -74,130 +74,162 @@ def _fetches(spark, d):
 
 
 def weekly_store_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per week and store: distinct sales, units, visits and spend."""
     return sales.weekly_store_totals(_movement(spark, source_dir))
 
 
 def weekly_product_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per week and product: units, spend and the number of stores selling it."""
     return sales.weekly_product_totals(_movement(spark, source_dir))
 
 
 def weekly_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per week and product category (latest dump): sales, units and spend; unknown codes in category null."""
     return sales.weekly_category_sales(_movement(spark, source_dir), _products(spark, source_dir), LATEST_DUMP)
 
 
 def category_share_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product's share of its category's units in each week (known products only)."""
     return sales.category_share_weekly(_movement(spark, source_dir), _products(spark, source_dir), LATEST_DUMP)
 
 
 def segment_weekly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per week and store segment (trimmed, upper case): stores with sales, sales, units and spend."""
     return sales.segment_weekly_sales(_movement(spark, source_dir), _stores(spark, source_dir))
 
 
 def promo_lift_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average units per sale under feature, display, temporary price cut or no promotion, and the lift over no promotion, per category."""
     return sales.promo_lift_by_category(_movement(spark, source_dir), _products(spark, source_dir), LATEST_DUMP)
 
 
 def product_price_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product over all weeks: shelf and regular price range, mean shelf price, weeks and sales."""
     return sales.product_price_range(_movement(spark, source_dir))
 
 
 def discount_depth_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per week: priced sales, those below their regular price, and the mean and greatest discount depth."""
     return sales.discount_depth_by_week(_movement(spark, source_dir))
 
 
 def top_products_per_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products with the highest spend in each week (ties by code)."""
     return sales.top_products_per_week(_movement(spark, source_dir))
 
 
 def product_week_over_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product's weekly units next to those of the week before and the change."""
     return sales.product_week_over_week(_movement(spark, source_dir))
 
 
 def store_product_cumulative_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running total of units per store and product over the weeks."""
     return sales.store_product_cumulative_units(_movement(spark, source_dir))
 
 
 def price_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and 90th percentile shelf price per category (exact)."""
     return sales.price_quantiles_by_category(_movement(spark, source_dir), _products(spark, source_dir), LATEST_DUMP)
 
 
 def price_elasticity_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Constant-elasticity demand fit per category: least squares of ln(units) on ln(price)."""
     return sales.price_elasticity_by_category(_movement(spark, source_dir), _products(spark, source_dir), LATEST_DUMP)
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products whose units reach 1% of all positive units, with their units."""
     return sales.approx_top_products(_movement(spark, source_dir))
 
 
 def approx_distinct_upcs_per_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct products sold per store (HyperLogLog, exact for small stores) and its rows."""
     return sales.approx_distinct_upcs_per_store(_movement(spark, source_dir))
 
 
 def late_arrival_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per week: delivered rows, rows more than 7 days late, the longest delay and delivery batches."""
     return sales.late_arrival_summary(_movement(spark, source_dir))
 
 
 def week_label_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows whose week label is not canonical, by the week meant and the kind of difference."""
     return sales.week_label_anomalies(_movement(spark, source_dir))
 
 
 def movement_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per sale delivered once or more, with its first delivery and delivery count."""
     return sales.duplicate_sales(_movement(spark, source_dir))
 
 
 def unmatched_movement_upcs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sold codes that no product dump knows (the product join would drop them), with volume and weeks."""
     return sales.unmatched_movement_upcs(_movement(spark, source_dir), _products(spark, source_dir))
 
 
 def upc_normalize_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sold code: whether it matches the latest dump as is and after removing leading zeros."""
     return sales.upc_normalize_match(_movement(spark, source_dir), _products(spark, source_dir), LATEST_DUMP)
 
 
 def duplicate_product_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Codes occurring more than once within a dump (they would multiply joined sales)."""
     return product_plans.duplicate_product_keys(_products(spark, source_dir))
 
 
 def product_dump_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products added, removed or changed between consecutive product dumps."""
     return product_plans.product_dump_changes(_products(spark, source_dir))
 
 
 def size_to_litres(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product row's package size in litres with its conversion status."""
     return product_plans.size_to_litres_rows(_products(spark, source_dir))
 
 
 def expect_size_between(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 0 to 2 litre size check per product dump: counts and verdict."""
     return product_plans.expect_size_between(_products(spark, source_dir))
 
 
 def size_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product dump: may it load ('ok'), or is it 'unparseable' or 'out_of_range'."""
     return product_plans.size_gate(_products(spark, source_dir))
 
 
 def store_code_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store rows a table load would change or reject, with the list of problems."""
     return store_plans.store_code_anomalies(_stores(spark, source_dir))
 
 
 def report_json_to_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each parsed report document as one row of typed fields."""
     return reports.report_json_to_rows(_fetches(spark, source_dir))
 
 
 def normalize_report_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each parsed report's update time as an ISO date, flagged when missing or impossible."""
     return reports.normalize_report_date(_fetches(spark, source_dir))
 
 
 def filter_report_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report documents whose own update date is the run date (2021-08-15)."""
     return reports.filter_report_date(_fetches(spark, source_dir), REPORT_RUN_DATE)
 
 
 def report_daily_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per area and report day; the latest valid fetch wins."""
     return reports.report_daily_series(_fetches(spark, source_dir))
 
 
 def report_rolling_new_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seven-day rolling mean of new cases per area over the days present."""
     return reports.report_rolling_new_cases(_fetches(spark, source_dir))
 
 
 def report_fetch_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per fetch day, fetches that could not be loaded, by reason."""
     return reports.report_fetch_failures(_fetches(spark, source_dir))
 
 
@@ -212,6 +244,7 @@ def sales_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def select_fact_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twelve export columns of every sales row, in export order."""
     return projection.select_columns(_movement(spark, source_dir), EXPORT_COLUMNS)
 
 
@@ -226,12 +259,14 @@ def filter_week(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def join_product_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sales row joined to the latest product dump by normalised code (inner join)."""
     facts = _movement(spark, source_dir).select("upc", "store_num", "week_end_date", "units", "price")
     dim = sales.dump_rows(_products(spark, source_dir), LATEST_DUMP).select("upc", "description", "category")
     return join_products(facts, dim)
 
 
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first ten rows of the latest product dump in a repeatable order."""
     dump = sales.dump_rows(_products(spark, source_dir), LATEST_DUMP).select(*PRODUCT_DUMP_COLUMNS)
     return projection.preview_rows(dump, 10)
 
@@ -272,16 +307,19 @@ def write_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weekly_movement_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the week ending 2010-06-09 into its fact partition, with raw and cleaned copies."""
     env = Environment(spark, "weekly_movement_load")
     return loads.weekly_movement_load(spark, _movement(spark, source_dir), env.warehouse, env.zones, RUN_DATE)
 
 
 def movement_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every week from 2009-01-07 to 2012-01-04 in one scan; returns the fact table."""
     env = Environment(spark, "movement_backfill")
     return loads.movement_backfill(spark, _movement(spark, source_dir), env.warehouse, BACKFILL_START, BACKFILL_END)
 
 
 def filter_partition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the 2010-06-09 partition of the backfilled fact table."""
     env = Environment(spark, "filter_partition")
     table = loads.movement_backfill(spark, _movement(spark, source_dir), env.warehouse, BACKFILL_START, BACKFILL_END)
     return projection.filter_partition(table, "2010-06-09")
@@ -298,6 +336,7 @@ def overwrite_partition(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def movement_partition_readiness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which wanted weekly partitions exist, and their rows, after a partial backfill."""
     env = Environment(spark, "movement_partition_readiness")
     loads.movement_backfill(spark, _movement(spark, source_dir), env.warehouse, "2009-01-14", "2011-06-29")
     wanted = loads.week_range(BACKFILL_START, BACKFILL_END)
@@ -305,6 +344,7 @@ def movement_partition_readiness(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def late_week_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First-load each week from rows on time, then reload the weeks that received late rows."""
     env = Environment(spark, "late_week_reload")
     return loads.late_week_reload(
         spark, _movement(spark, source_dir), env.warehouse, f"{env.root}/first_load_counts",
@@ -326,11 +366,13 @@ def publish_zone(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_dimension_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Process every product dump in order; per run, the lookup rows after it."""
     env = Environment(spark, "product_dimension_refresh")
     return loads.refresh_product_dimension_runs(spark, _products(spark, source_dir), env.warehouse, env.zones)
 
 
 def store_dimension_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the store lookup with the store table, conformed to its declared types."""
     env = Environment(spark, "store_dimension_refresh")
     return loads.refresh_store_dimension(spark, _stores(spark, source_dir), env.warehouse, env.zones)
 
@@ -365,6 +407,7 @@ def _refresh_products(spark: SparkSession, source_dir: str, env: Environment) ->
 
 
 def product_transactions_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load week 2010-06-09 and the product lookup, then append that week's product transactions."""
     env = _loaded_week_and_dimension(spark, source_dir, "product_transactions_append", [RUN_DATE])
     return loads.product_transactions_append(env.warehouse, RUN_DATE)
 
@@ -378,6 +421,7 @@ def append_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_transactions_replace_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace-mode loads of weeks 2010-06-09, 2010-06-16 and 2010-06-09 again (no doubling)."""
     env = _loaded_week_and_dimension(spark, source_dir, "product_transactions_replace_week", [RUN_DATE, NEXT_RUN_DATE])
     for run in (RUN_DATE, NEXT_RUN_DATE, RUN_DATE):
         table = loads.product_transactions_append(env.warehouse, run, replace=True)
@@ -392,10 +436,12 @@ def _backfilled_transactions(spark: SparkSession, source_dir: str, job: str) ->
 
 
 def product_transactions_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product transactions of every backfilled week at once, one partition per week."""
     return _backfilled_transactions(spark, source_dir, "product_transactions_backfill")
 
 
 def product_transactions_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per week and product description: rows, units, visits and price range."""
     return loads.product_transactions_summary(
         _backfilled_transactions(spark, source_dir, "product_transactions_summary")
     )
@@ -406,6 +452,7 @@ def product_transactions_summary(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def daily_report_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the 2021-08-15 area reports into the report table, with raw, rejected and cleaned copies."""
     env = Environment(spark, "daily_report_load")
     return loads.daily_report_load(spark, _fetches(spark, source_dir), env.warehouse, env.zones, REPORT_RUN_DATE)
 
