@@ -44,7 +44,7 @@ class Warehouse:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def create_table(self, table: str, columns: list[tuple[str, str]],
                      partition: tuple[str, str] | None = None, fmt: str = "parquet") -> None:
@@ -91,7 +91,7 @@ class Warehouse:
         tasks, so files stay near the advisory partition size instead of one
         file per input task and partition.
         """
-        parts = [c.name for c in self.spark.catalog.listColumns(table, self.database) if c.isPartition]
+        parts = [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}") if c.isPartition]
         return df.hint("rebalance", *[F.col(f"`{c}`") for c in parts if c in df.columns])
 
     def append(self, table: str, df: DataFrame) -> None:
