@@ -60,6 +60,38 @@ def week_label_kind(label: Column) -> Column:
     )
 
 
+def exact_week(label: Column) -> Column:
+    """The Wednesday whose canonical label ('14-Jan-09') equals ``label`` exactly, else null.
+
+    This is the strict rule of the streamed fact load: only such rows are
+    routed to a week's partition; every other row is quarantined.
+    """
+    d = F.try_to_date(label, WEEK_LABEL_FORMAT)
+    ok = (F.date_format(d, WEEK_LABEL_FORMAT) == label) & (F.dayofweek(d) == 4)
+    return F.when(ok, d)
+
+
+def quarantine_reason(label: Column) -> Column:
+    """Why :func:`exact_week` rejects ``label``; null when it accepts it.
+
+    'no_label' (null), 'unpadded' (readable, day without its zero), 'case'
+    (readable, month in another case), 'not_wednesday' (canonical form of a day
+    that is not a Wednesday), 'unreadable' (another form or an impossible date)
+    or 'other' (readable but off in more than one way).
+    """
+    d = parse_week_label(label)
+    canonical = format_week_label(d)
+    return (
+        F.when(label.isNull(), F.lit("no_label"))
+        .when(exact_week(label).isNotNull(), F.lit(None))
+        .when(d.isNull(), F.lit("unreadable"))
+        .when(label == canonical, F.lit("not_wednesday"))
+        .when(label == F.date_format(d, "d-MMM-yy"), F.lit("unpadded"))
+        .when(F.lower(label) == F.lower(canonical), F.lit("case"))
+        .otherwise(F.lit("other"))
+    )
+
+
 def parse_report_timestamp(text: Column) -> Column:
     """Day-first report time ('24/05/2021 11:37', '4/5/2021 9:05') as a timestamp.
 

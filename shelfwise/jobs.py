@@ -22,7 +22,7 @@ from shelfwise.functions.dates import as_date
 from shelfwise.operators import conform as conform_ops
 from shelfwise.operators import projection
 from shelfwise.operators.joins import join_product_lookup as join_products
-from shelfwise.plans import loads, products as product_plans, reports, sales, stores as store_plans
+from shelfwise.plans import loads, product_history, products as product_plans, reports, sales, stores as store_plans
 from shelfwise.plans.oracle_sql import (
     LATEST_DUMP as LATEST_DUMP_SQL, SALES_CTE, backfill_sql, conformed_facts_sql, product_transactions_sql, upc_sql, week_sql,
 )
@@ -233,6 +233,21 @@ def report_fetch_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_fetch_failures(_fetches(spark, source_dir))
 
 
+def store_sales_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per week and store segment: spend per square foot of sales area and per parking space."""
+    return sales.store_sales_density(_movement(spark, source_dir), _stores(spark, source_dir))
+
+
+def late_row_quarantine_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery batch: rows the streamed fact load would quarantine, by reason."""
+    return sales.late_row_quarantine_report(_movement(spark, source_dir))
+
+
+def product_lookup_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each product's lookup rows across the accepted dumps, with its validity."""
+    return product_history.product_lookup_history(_products(spark, source_dir))
+
+
 def sales_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the distinct sales once, partitioned by week, for the analyses to share."""
     env = Environment(spark, "sales_snapshot")

@@ -220,6 +220,67 @@ GROUP BY s.week, g.segment
 """
 
 
+def store_attributes(stores: DataFrame) -> DataFrame:
+    """Store id -> segment, sales area and parking spaces (each the smallest when an id repeats)."""
+    seg = F.upper(F.regexp_replace(F.col("seg_value_name"), r"^\s+|\s+$", ""))
+    return stores.groupBy("store_id").agg(
+        F.min(seg).alias("segment"), F.min("sales_area_size_num").alias("sales_area"),
+        F.min("parking_space_qty").alias("parking_spaces"),
+    )
+
+
+def store_sales_density(movement: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per week and store segment: weekly spend per square foot of sales area and per parking space.
+
+    Each ratio pools the stores of the segment that have both a spend and a
+    positive area (or parking count): their spend over their total area. Sales
+    are summed per (week, store) before the store lookup is joined, so the join
+    sees one row per store and week however unevenly sales spread over stores.
+    """
+    s = sales(movement).where(F.col("week").isNotNull() & F.col("store_num").isNotNull())
+    per_store = s.groupBy("week", "store_num").agg(_sum_or_null("spend"))
+    attrs = store_attributes(stores)
+    j = per_store.join(attrs, per_store.store_num == attrs.store_id, "left")
+    has_area = (F.col("sales_area") > 0) & F.col("spend").isNotNull()
+    has_parking = (F.col("parking_spaces") > 0) & F.col("spend").isNotNull()
+    g = j.groupBy("week", "segment").agg(
+        F.count(F.lit(1)).alias("stores"), _sum_or_null("spend"),
+        F.sum(F.when(has_area, F.col("sales_area"))).alias("sales_area"),
+        F.sum(F.when(has_area, F.col("spend"))).alias("_area_spend"),
+        F.sum(F.when(has_parking, F.col("parking_spaces"))).alias("parking_spaces"),
+        F.sum(F.when(has_parking, F.col("spend"))).alias("_parking_spend"),
+    )
+    return g.select(
+        "week", "segment", "stores", "spend", "sales_area",
+        (F.col("_area_spend").cast("double") / F.col("sales_area")).alias("spend_per_sq_ft"),
+        "parking_spaces",
+        (F.col("_parking_spend").cast("double") / F.col("parking_spaces").cast("double")).alias(
+            "spend_per_parking_space"
+        ),
+    )
+
+
+STORE_SALES_DENSITY_SQL = f"""
+WITH {SALES_CTE},
+st AS (SELECT store_id, min(upper(regexp_replace(seg_value_name, '^\\s+|\\s+$', '', 'g'))) AS segment,
+              min(sales_area_size_num) AS sales_area, min(parking_space_qty) AS parking_spaces
+       FROM stores GROUP BY store_id),
+ps AS (SELECT week, store_num, sum(spend) AS spend FROM sales
+       WHERE week IS NOT NULL AND store_num IS NOT NULL GROUP BY week, store_num),
+j AS (SELECT p.*, t.segment, t.sales_area, t.parking_spaces,
+             t.sales_area > 0 AND p.spend IS NOT NULL AS has_area,
+             t.parking_spaces > 0 AND p.spend IS NOT NULL AS has_parking
+      FROM ps p LEFT JOIN st t ON p.store_num = t.store_id)
+SELECT week, segment, count(*) AS stores, sum(spend) AS spend,
+       sum(sales_area) FILTER (WHERE has_area) AS sales_area,
+       CAST(sum(spend) FILTER (WHERE has_area) AS DOUBLE) / sum(sales_area) FILTER (WHERE has_area) AS spend_per_sq_ft,
+       sum(parking_spaces) FILTER (WHERE has_parking) AS parking_spaces,
+       CAST(sum(spend) FILTER (WHERE has_parking) AS DOUBLE)
+         / CAST(sum(parking_spaces) FILTER (WHERE has_parking) AS DOUBLE) AS spend_per_parking_space
+FROM j GROUP BY week, segment
+"""
+
+
 # --------------------------------------------------------------------------
 # Prices and promotions
 
@@ -530,6 +591,54 @@ def week_label_anomalies(movement: DataFrame) -> DataFrame:
     return d.where(F.col("kind").isNotNull()).groupBy("week", "kind").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def late_row_quarantine_report(movement: DataFrame) -> DataFrame:
+    """Per delivery batch: rows the streamed fact load quarantines, by reason.
+
+    The streamed load routes a row to its week only when the label is exactly
+    canonical and names a Wednesday (:func:`shelfwise.functions.dates.exact_week`);
+    this report counts, for every batch that delivered such rows, how many went
+    to the quarantine for each reason
+    (:func:`shelfwise.functions.dates.quarantine_reason`), next to the batch's
+    rows and first arrival. One partial aggregate over the deliveries; the
+    per-batch totals come from a window over the aggregated rows (a handful per
+    batch), so a batch holding most rows costs no more than any other.
+    """
+    from shelfwise.functions.dates import quarantine_reason
+
+    d = movement.select("batch_id", "received_at", quarantine_reason(F.col("week_end_date")).alias("reason"))
+    per = d.groupBy("batch_id", "reason").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("received_at").alias("first_received_at")
+    )
+    batch = Window.partitionBy("batch_id")
+    out = per.select(
+        "batch_id", F.min("first_received_at").over(batch).alias("received_at"), "reason", "rows",
+        F.sum("rows").over(batch).alias("batch_rows"),
+    )
+    return out.where(F.col("reason").isNotNull()).withColumn(
+        "share", F.col("rows").cast("double") / F.col("batch_rows")
+    )
+
+
+LATE_ROW_QUARANTINE_REPORT_SQL = f"""
+WITH l AS (SELECT batch_id, received_at, week_end_date AS label, {week_sql()} AS d FROM movement),
+r AS (SELECT batch_id, received_at,
+             CASE WHEN label IS NULL THEN 'no_label'
+                  WHEN label = strftime(d, '%d-%b-%y') AND dayofweek(d) = 3 THEN NULL
+                  WHEN d IS NULL THEN 'unreadable'
+                  WHEN label = strftime(d, '%d-%b-%y') THEN 'not_wednesday'
+                  WHEN label = strftime(d, '%-d-%b-%y') THEN 'unpadded'
+                  WHEN lower(label) = lower(strftime(d, '%d-%b-%y')) THEN 'case'
+                  ELSE 'other' END AS reason
+      FROM l),
+b AS (SELECT batch_id, min(received_at) AS received_at, count(*) AS batch_rows FROM r GROUP BY batch_id)
+SELECT r.batch_id, b.received_at, r.reason, count(*) AS rows, b.batch_rows,
+       CAST(count(*) AS DOUBLE) / b.batch_rows AS share
+FROM r JOIN b ON r.batch_id IS NOT DISTINCT FROM b.batch_id
+WHERE r.reason IS NOT NULL
+GROUP BY r.batch_id, b.received_at, r.reason, b.batch_rows
+"""
+
+
 def duplicate_sales(movement: DataFrame) -> DataFrame:
     """Distinct sales with the first delivery and the number of deliveries."""
     from shelfwise.operators.dedup import first_deliveries

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shelfwise.functions.dates import WEEK_LABEL_FORMAT, parse_week_label
+from shelfwise.functions.dates import exact_week, parse_week_label
 from shelfwise.plans.loads import conform_facts
 from shelfwise.schemas import EXPORT_COLUMNS, SALE_COLUMNS
 
@@ -27,13 +27,6 @@ def _run(writer, checkpoint_dir: str) -> None:
     writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
 
 
-def exact_week(label) -> F.Column:
-    """The Wednesday whose canonical label ('14-Jan-09') equals ``label`` exactly, else null."""
-    d = F.try_to_date(label, WEEK_LABEL_FORMAT)
-    ok = (F.date_format(d, WEEK_LABEL_FORMAT) == label) & (F.dayofweek(d) == 4)
-    return F.when(ok, d)
-
-
 def stream_fact_load(spark: SparkSession, landing_dir: str, schema: str, fact_dir: str, quarantine_dir: str,
                      checkpoint_dir: str, files_per_trigger: int = 128) -> DataFrame:
     """Append arriving sales rows to the date-partitioned fact folder.
