@@ -599,16 +599,22 @@ def late_row_quarantine_report(movement: DataFrame) -> DataFrame:
     this report counts, for every batch that delivered such rows, how many went
     to the quarantine for each reason
     (:func:`shelfwise.functions.dates.quarantine_reason`), next to the batch's
-    rows and first arrival. One partial aggregate over the deliveries; the
-    per-batch totals come from a window over the aggregated rows (a handful per
-    batch), so a batch holding most rows costs no more than any other.
+    rows and first arrival. Deliveries are first counted per (batch, label)
+    with a partial aggregate, since a batch carries a few distinct labels, so
+    the label is classified once per batch and label instead of once per row;
+    the per-batch totals come from a window over the aggregated rows (a handful
+    per batch), so a batch holding most rows costs no more than any other.
     """
     from shelfwise.functions.dates import quarantine_reason
 
-    d = movement.select("batch_id", "received_at", quarantine_reason(F.col("week_end_date")).alias("reason"))
-    per = d.groupBy("batch_id", "reason").agg(
+    per_label = movement.groupBy("batch_id", "week_end_date").agg(
         F.count(F.lit(1)).alias("rows"), F.min("received_at").alias("first_received_at")
     )
+    per = (
+        per_label.withColumn("reason", quarantine_reason(F.col("week_end_date")))
+        .groupBy("batch_id", "reason")
+        .agg(F.sum("rows").alias("rows"), F.min("first_received_at").alias("first_received_at"))
+    )
     batch = Window.partitionBy("batch_id")
     out = per.select(
         "batch_id", F.min("first_received_at").over(batch).alias("received_at"), "reason", "rows",
