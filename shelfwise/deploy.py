@@ -2,8 +2,9 @@
 
 Python UDFs (pandas UDFs, ``mapInPandas``, stateful stream functions) run in
 executor Python workers, which must be able to import ``shelfwise``. Installing
-the package on every node is best; otherwise :func:`ship` zips it into the
-session's workspace and adds it with ``SparkContext.addPyFile``.
+the package on every node is best; otherwise :func:`ship` zips it on the
+Spark driver and adds it with ``SparkContext.addPyFile``, which copies it to
+every executor.
 """
 
 from __future__ import annotations

@@ -69,3 +69,30 @@ def test_fact_stream_quarantines_and_restarts(spark, tmp_path):
     quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
     # '9-Jun-10' is unpadded, null has no label, 10-Jun-10 is a Thursday.
     assert sorted(str(r.week_end_date) for r in quarantined.collect()) == ["10-Jun-10", "9-Jun-10", "None"]
+
+
+def test_quarantine_report_counts_what_the_stream_quarantined(spark, tmp_path):
+    from shelfwise.functions.dates import quarantine_reason
+    from shelfwise.plans.sales import late_row_quarantine_report
+
+    t0 = dt.datetime(2010, 6, 10, 8, 0)
+    landing = str(tmp_path / "in")
+    rows1 = [_row("09-Jun-10", "0071", 1, 1, t0), _row("9-Jun-10", "0071", 1, 1, t0), _row(None, "1", 1, 1, t0),
+             _row("09-JUN-10", "2", 1, 1, t0)]
+    rows2 = [_row("10-Jun-10", "5", 1, 2, t0), _row("31-Feb-10", "6", 1, 2, t0), _row("09-Jun-10", "7", 1, 2, t0)]
+    _land(spark, landing, "d1", rows1, 0)
+    _land(spark, landing, "d2", rows2, 1)
+    stream_fact_load(spark, f"{landing}/*", SCHEMA, str(tmp_path / "fact"), str(tmp_path / "quarantine"),
+                     str(tmp_path / "ckpt"))
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
+    from_stream = sorted(
+        (r.batch_id, r.reason, r["count"])
+        for r in quarantined.groupBy("batch_id", quarantine_reason(quarantined.week_end_date).alias("reason"))
+        .count().collect()
+    )
+    delivered = spark.createDataFrame(rows1 + rows2, SCHEMA)
+    report = late_row_quarantine_report(delivered)
+    assert sorted((r.batch_id, r.reason, r.rows) for r in report.collect()) == from_stream == [
+        (1, "case", 1), (1, "no_label", 1), (1, "unpadded", 1), (2, "not_wednesday", 1), (2, "unreadable", 1),
+    ]
+    assert {(r.batch_id, r.batch_rows) for r in report.collect()} == {(1, 4), (2, 3)}
