@@ -3,9 +3,11 @@ so they stay inside whole-stage code generation."""
 
 from shelfwise.functions.codes import normalize_upc
 from shelfwise.functions.dates import (
+    exact_week,
     format_week_label,
     parse_report_timestamp,
     parse_week_label,
+    quarantine_reason,
     report_date_text,
     shift_date,
     week_label_kind,
@@ -14,8 +16,8 @@ from shelfwise.functions.sizes import size_status, size_to_litres, stored_litres
 from shelfwise.functions.text import csv_field, csv_record, dump_escape, dump_line, dump_unescape
 
 __all__ = [
-    "csv_field", "csv_record", "dump_escape", "dump_line", "dump_unescape",
+    "csv_field", "csv_record", "dump_escape", "dump_line", "dump_unescape", "exact_week",
     "format_week_label", "normalize_upc", "parse_report_timestamp", "parse_week_label",
-    "report_date_text", "shift_date", "size_status", "size_to_litres", "stored_litres",
+    "quarantine_reason", "report_date_text", "shift_date", "size_status", "size_to_litres", "stored_litres",
     "week_label_kind",
 ]

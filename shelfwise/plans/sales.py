@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.codes import normalize_upc
-from shelfwise.functions.dates import parse_week_label
-from shelfwise.operators.dedup import distinct_sales
+from shelfwise.functions.dates import parse_week_label, quarantine_reason, week_label_kind
+from shelfwise.operators.dedup import distinct_sales, first_deliveries
 from shelfwise.plans.oracle_sql import DIM_CATEGORY_CTE, SALES_CTE, upc_sql, week_sql
 
 
@@ -584,8 +584,6 @@ FROM d WHERE week IS NOT NULL GROUP BY week
 
 def week_label_anomalies(movement: DataFrame) -> DataFrame:
     """Rows whose week label would not match its week's canonical label, by kind."""
-    from shelfwise.functions.dates import week_label_kind
-
     label = F.col("week_end_date")
     d = movement.select(parse_week_label(label).alias("week"), week_label_kind(label).alias("kind"))
     return d.where(F.col("kind").isNotNull()).groupBy("week", "kind").agg(F.count(F.lit(1)).alias("rows"))
@@ -605,8 +603,6 @@ def late_row_quarantine_report(movement: DataFrame) -> DataFrame:
     the per-batch totals come from a window over the aggregated rows (a handful
     per batch), so a batch holding most rows costs no more than any other.
     """
-    from shelfwise.functions.dates import quarantine_reason
-
     per_label = movement.groupBy("batch_id", "week_end_date").agg(
         F.count(F.lit(1)).alias("rows"), F.min("received_at").alias("first_received_at")
     )
@@ -647,8 +643,6 @@ GROUP BY r.batch_id, b.received_at, r.reason, b.batch_rows
 
 def duplicate_sales(movement: DataFrame) -> DataFrame:
     """Distinct sales with the first delivery and the number of deliveries."""
-    from shelfwise.operators.dedup import first_deliveries
-
     return first_deliveries(movement)
 
 
