@@ -228,6 +228,11 @@ def report_rolling_new_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_rolling_new_cases(_fetches(spark, source_dir))
 
 
+def report_series_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per area and report day: whether the running case total agrees with the day's new cases."""
+    return reports.report_series_consistency(_fetches(spark, source_dir))
+
+
 def report_fetch_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per fetch day, fetches that could not be loaded, by reason."""
     return reports.report_fetch_failures(_fetches(spark, source_dir))

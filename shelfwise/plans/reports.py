@@ -141,6 +141,44 @@ def report_rolling_new_cases(fetches: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def report_series_consistency(fetches: DataFrame) -> DataFrame:
+    """Per area and report day: does the running case total agree with the day's new cases?
+
+    Each day of the daily series is compared with the area's previous report
+    day. When that is the day before, ``cases_total`` should exceed the
+    previous total by exactly ``cases_new``: 'consistent' or 'mismatch' (with
+    the ``difference``). After a gap the new cases of the missing days are
+    unknown, so only the direction is checked: 'gap' when the total did not
+    fall, 'decrease' when it did. 'first' marks an area's first day and
+    'missing_counts' a day whose counts are absent. The window runs over the
+    series (one row per area and day), never over fetches.
+    """
+    return series_consistency(report_daily_series(fetches))
+
+
+def series_consistency(s: DataFrame) -> DataFrame:
+    """:func:`report_series_consistency` over a daily series
+    (``area_code``, ``report_date``, ``cases_total``, ``cases_new``)."""
+    w = Window.partitionBy("area_code").orderBy("report_date")
+    prev_date, prev_total = F.lag("report_date").over(w), F.lag("cases_total").over(w)
+    p = s.select(
+        "area_code", "report_date", "cases_total", "cases_new",
+        prev_date.alias("previous_date"), prev_total.alias("previous_total"),
+    )
+    counts_missing = F.col("cases_total").isNull() | F.col("previous_total").isNull()
+    consecutive = F.col("previous_date") == F.date_sub(F.col("report_date"), 1)
+    diff = F.col("cases_total") - F.col("previous_total") - F.col("cases_new")
+    status = (
+        F.when(F.col("previous_date").isNull(), "first")
+        .when(counts_missing | (consecutive & F.col("cases_new").isNull()), "missing_counts")
+        .when(consecutive & (diff == 0), "consistent")
+        .when(consecutive, "mismatch")
+        .when(F.col("cases_total") >= F.col("previous_total"), "gap")
+        .otherwise("decrease")
+    )
+    return p.select("*", status.alias("status"), F.when(consecutive, diff).alias("difference"))
+
+
 def latest_bodies(fetches: DataFrame) -> DataFrame:
     """Per requested URL, the body of the last fetch with a body (fetched_at, then fetch_id)."""
     area = F.regexp_extract(F.col("url"), r"[?&]area=([^&]*)", 1)
@@ -209,3 +247,22 @@ WITH {REPORT_DOCS_CTE}
 SELECT CAST(update_ts AS DATE) AS UpdateDate, {REPORT_FIELDS_SQL}
 FROM reasoned WHERE reason IS NULL AND CAST(update_ts AS DATE) IN (DATE '2021-08-15', DATE '2021-08-16')
 """
+
+REPORT_SERIES_CONSISTENCY_SQL = f"""
+WITH series AS ({REPORT_DAILY_SERIES_SQL}),
+p AS (SELECT area_code, report_date, cases_total, cases_new,
+             lag(report_date) OVER w AS previous_date, lag(cases_total) OVER w AS previous_total
+      FROM series WINDOW w AS (PARTITION BY area_code ORDER BY report_date)),
+c AS (SELECT *, previous_date = report_date - INTERVAL 1 DAY AS consecutive,
+             cases_total - previous_total - cases_new AS d FROM p)
+SELECT area_code, report_date, cases_total, cases_new, previous_date, previous_total,
+       CASE WHEN previous_date IS NULL THEN 'first'
+            WHEN cases_total IS NULL OR previous_total IS NULL OR (consecutive AND cases_new IS NULL)
+                 THEN 'missing_counts'
+            WHEN consecutive AND d = 0 THEN 'consistent'
+            WHEN consecutive THEN 'mismatch'
+            WHEN cases_total >= previous_total THEN 'gap'
+            ELSE 'decrease' END AS status,
+       CASE WHEN consecutive THEN d END AS difference
+FROM c
+"""

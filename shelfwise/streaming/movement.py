@@ -124,7 +124,7 @@ def stream_weekly_totals(spark: SparkSession, landing_dir: str, schema: str, out
     a row of an earlier week is dropped as late.
 
     Spark's own watermark advances once per micro-batch, so a trigger that
-    catches up on many landing days would judge them all by one stale
+    catches up on many landing days would measure them all against one stale
     watermark. This job therefore carries the watermark itself: each
     micro-batch reads the greatest week end seen by the batches before it
     (``state/batch_id=N``), derives the per-day watermarks of its own landing

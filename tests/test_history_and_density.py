@@ -1,4 +1,4 @@
-"""Lookup history, quarantine reasons and store density on small rows built here."""
+"""Lookup history, quarantine reasons, store density and report series checks on small rows built here."""
 
 from __future__ import annotations
 
@@ -147,3 +147,22 @@ def test_store_density_pools_stores_with_known_area(spark):
     assert abs(val.spend_per_sq_ft - 0.1) < 1e-12 and abs(val.spend_per_parking_space - 1.4) < 1e-12
     unknown = got[None]
     assert unknown.stores == 1 and unknown.spend_per_sq_ft is None and unknown.sales_area is None
+
+
+def test_series_consistency_statuses(spark):
+    from shelfwise.plans.reports import series_consistency
+
+    d = dt.date
+    # Made-up daily series of two areas.
+    series = spark.createDataFrame(
+        [("A", d(2021, 3, 1), 10, 10), ("A", d(2021, 3, 2), 15, 5), ("A", d(2021, 3, 3), 17, 3),
+         ("A", d(2021, 3, 6), 20, 1), ("A", d(2021, 3, 8), 19, 0), ("A", d(2021, 3, 9), 21, None),
+         ("B", d(2021, 3, 2), None, 4), ("B", d(2021, 3, 3), 9, 4)],
+        "area_code string, report_date date, cases_total bigint, cases_new bigint",
+    )
+    got = {(r.area_code, r.report_date.day): (r.status, r.difference) for r in series_consistency(series).collect()}
+    assert got == {
+        ("A", 1): ("first", None), ("A", 2): ("consistent", 0), ("A", 3): ("mismatch", -1),
+        ("A", 6): ("gap", None), ("A", 8): ("decrease", None), ("A", 9): ("missing_counts", None),
+        ("B", 2): ("first", None), ("B", 3): ("missing_counts", None),
+    }
