@@ -198,11 +198,13 @@ def segment_weekly_sales(movement: DataFrame, stores: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sales"), _sum_or_null("units"), _sum_or_null("spend")
     )
     seg = store_segments(stores)
+    # One row per (week, store) before and after the join (segments are one
+    # row per store id), so counting rows counts stores without a distinct.
     return (
         per_store.join(seg, per_store.store_num == seg.store_id, "left")
         .groupBy("week", "segment")
         .agg(
-            F.count_distinct("store_num").alias("stores"), F.sum("sales").alias("sales"),
+            F.count(F.lit(1)).alias("stores"), F.sum("sales").alias("sales"),
             _sum_or_null("units"), _sum_or_null("spend"),
         )
     )
