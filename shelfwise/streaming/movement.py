@@ -51,64 +51,75 @@ def stream_fact_load(spark: SparkSession, landing_dir: str, schema: str, fact_di
 
 
 def stream_first_deliveries(spark: SparkSession, landing_dir: str, schema: str, out_dir: str, checkpoint_dir: str,
-                            window_days: int = 21, files_per_trigger: int = 128) -> DataFrame:
+                            window_days: int = 21, files_per_trigger: int = 128, buckets: int = 1024) -> DataFrame:
     """Drop repeated and re-sent deliveries of a sale from the stream.
 
-    Keyed by the sale columns, state holds the time of the sale's last emitted
-    row. A row arriving within ``window_days`` after it is dropped, a later
-    one is emitted and restarts the window. The state of a sale times out once
-    the event-time watermark (the latest arrival seen) passes its window, so
-    state stays bounded by the sales of the last ``window_days``. Rows of one
-    sale are ordered by (received_at, batch_id) within each micro-batch; copies
-    arriving at the same moment collapse before ordering, so a sale delivered
-    many times does not need its copies in memory at once.
-    Returns the emitted rows (an exactly-once file sink).
+    A row arriving within ``window_days`` after the last emitted row of the
+    same sale (equal sale columns) is dropped; a later one is emitted and
+    restarts the window. Copies of a sale are taken in (received_at,
+    batch_id) order. Returns the emitted rows (an exactly-once file sink).
+
+    State is kept per hash bucket of the sale, not per sale, so the Python
+    state function runs once per bucket and micro-batch instead of once per
+    sale: ``buckets`` sets how many (fix it for the life of a checkpoint; size
+    it so a bucket holds some thousands of live sales). A sale is identified
+    by the JSON text of its sale columns, which is exact and treats nulls as
+    equal. A bucket's state maps each live sale to the time of its last
+    emitted row; a sale leaves it once the event-time watermark (the latest
+    arrival seen) passes its window, so state stays bounded by the sales of
+    the last ``window_days``, and the bucket's timeout fires for the earliest
+    such expiry. Copies arriving at the same moment collapse chunk by chunk
+    before ordering, so a sale delivered many times never needs all its
+    copies in memory at once.
     """
     window_us = window_days * 86_400 * 1_000_000
     out_cols = EXPORT_COLUMNS + ["batch_id", "received_at"]
-    rows = read_deliveries(spark, landing_dir, schema, files_per_trigger).withColumn(
-        "_t", F.unix_micros("received_at")
+    sale = F.to_json(F.struct(*[F.col(c) for c in SALE_COLUMNS]))
+    rows = (
+        read_deliveries(spark, landing_dir, schema, files_per_trigger)
+        .withColumn("_k", sale)
+        .withColumn("_t", F.unix_micros("received_at"))
+        .withColumn("_bucket", F.pmod(F.xxhash64("_k"), F.lit(buckets)))
     )
     out_schema = rows.select(*out_cols).schema
 
     def first_arrivals(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        # Rows of one sale differ only in their delivery columns. Reduce them,
-        # chunk by chunk, to one candidate per arrival time (smallest batch_id),
-        # so memory is bounded by distinct arrival times, not by how many
-        # copies of the sale were delivered.
-        template, candidates = None, {}
-        for pdf in pdfs:
-            if not len(pdf):
-                continue
-            if template is None:
-                template = pdf
-            for i, (t, b) in enumerate(zip(pdf["_t"].tolist(), pdf["batch_id"].tolist())):
-                if t not in candidates or b < candidates[t][0]:
-                    candidates[t] = (b, pdf, i)
-        last = state.get[0] if state.exists else None
-        emitted = []
-        for t in sorted(candidates):
-            if last is None or t - last > window_us:
-                emitted.append(candidates[t])
-                last = t
-        state.update((int(last),))
-        expires_ms = (int(last) + window_us) // 1000
-        if expires_ms > state.getCurrentWatermarkMs():
-            state.setTimeoutTimestamp(expires_ms)
+        last = dict(zip(*state.get)) if state.exists else {}
+        # One candidate per (sale, arrival time): the smallest batch_id.
+        order = ["_k", "_t", "batch_id"]
+        parts = [
+            pdf.sort_values(order, kind="stable").drop_duplicates(["_k", "_t"])
+            for pdf in pdfs if len(pdf)
+        ]
+        emitted = None
+        if parts:
+            cands = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
+            cands = cands.sort_values(order, kind="stable").drop_duplicates(["_k", "_t"])
+            keep = []
+            for k, t in zip(cands["_k"].tolist(), cands["_t"].tolist()):
+                prev = last.get(k)
+                ok = prev is None or t - prev > window_us
+                keep.append(ok)
+                if ok:
+                    last[k] = t
+            emitted = cands[keep]
+        watermark_ms = state.getCurrentWatermarkMs()
+        live = {k: t for k, t in last.items() if (t + window_us) // 1000 > watermark_ms}
+        if live:
+            state.update((list(live), [int(t) for t in live.values()]))
+            state.setTimeoutTimestamp((min(live.values()) + window_us) // 1000)
         else:
             state.remove()
-        if len(emitted) == 1 and len(template) == 1:
-            yield template[out_cols]
-        elif emitted:
-            yield pd.concat([frame.iloc[[i]][out_cols] for _, frame, i in emitted], ignore_index=True)
+        if emitted is not None and len(emitted):
+            yield emitted[out_cols]
 
     deduped = (
         rows.withWatermark("received_at", "0 seconds")
-        .groupBy(*SALE_COLUMNS)
-        .applyInPandasWithState(first_arrivals, out_schema, "last long", "append", GroupStateTimeout.EventTimeTimeout)
+        .groupBy("_bucket")
+        .applyInPandasWithState(
+            first_arrivals, out_schema, "sales array<string>, last array<bigint>", "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
     )
     _run(deduped.writeStream.format("parquet").option("path", out_dir), checkpoint_dir)
     return spark.read.parquet(out_dir)
