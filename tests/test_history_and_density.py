@@ -166,3 +166,9 @@ def test_series_consistency_statuses(spark):
         ("A", 6): ("gap", None), ("A", 8): ("decrease", None), ("A", 9): ("missing_counts", None),
         ("B", 2): ("first", None), ("B", 3): ("missing_counts", None),
     }
+
+
+def test_lookup_history_leaves_out_a_dump_without_time(spark):
+    rows = [(_t(0), "11", "Oats", None, "CEREAL", None, "12 OZ"), (None, "11", "Oats, new", None, "CEREAL", None, "12 OZ")]
+    got = [tuple(r) for r in product_history.product_lookup_history(spark.createDataFrame(rows, PRODUCT_SCHEMA)).collect()]
+    assert got == [("11", "Oats", None, "CEREAL", None, decimal.Decimal("0.35"), _t(0), None, True)]
