@@ -585,10 +585,16 @@ FROM d WHERE week IS NOT NULL GROUP BY week
 
 
 def week_label_anomalies(movement: DataFrame) -> DataFrame:
-    """Rows whose week label would not match its week's canonical label, by kind."""
+    """Rows whose week label would not match its week's canonical label, by kind.
+
+    Rows are first counted per label (a partial aggregate; labels repeat
+    across all the rows of a week), so the label is read and classified once
+    per distinct label rather than once per row.
+    """
+    per_label = movement.groupBy("week_end_date").agg(F.count(F.lit(1)).alias("n"))
     label = F.col("week_end_date")
-    d = movement.select(parse_week_label(label).alias("week"), week_label_kind(label).alias("kind"))
-    return d.where(F.col("kind").isNotNull()).groupBy("week", "kind").agg(F.count(F.lit(1)).alias("rows"))
+    d = per_label.select(parse_week_label(label).alias("week"), week_label_kind(label).alias("kind"), "n")
+    return d.where(F.col("kind").isNotNull()).groupBy("week", "kind").agg(F.sum("n").alias("rows"))
 
 
 def late_row_quarantine_report(movement: DataFrame) -> DataFrame:
