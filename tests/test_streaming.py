@@ -6,6 +6,8 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+
 from shelfwise.streaming.movement import stream_fact_load, stream_first_deliveries
 
 SCHEMA = (
@@ -29,7 +31,8 @@ def _land(spark, folder, name, rows, day):
         os.utime(os.path.join(path, f), (stamp, stamp))
 
 
-def test_dedup_rules_and_restart(spark, tmp_path):
+@pytest.mark.parametrize("buckets", [1, 1024])
+def test_dedup_rules_and_restart(spark, tmp_path, buckets):
     t0 = dt.datetime(2010, 6, 10, 8, 0)
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     first = [
@@ -44,9 +47,9 @@ def test_dedup_rules_and_restart(spark, tmp_path):
         _row("16-Jun-10", "0071", 5, 11, t0 + dt.timedelta(days=43)),  # another sale
     ]
     _land(spark, landing, "d1", first, 0)
-    stream_first_deliveries(spark, f"{landing}/*", SCHEMA, out, ckpt)
+    stream_first_deliveries(spark, f"{landing}/*", SCHEMA, out, ckpt, buckets=buckets)
     _land(spark, landing, "d2", second, 1)
-    got = stream_first_deliveries(spark, f"{landing}/*", SCHEMA, out, ckpt)
+    got = stream_first_deliveries(spark, f"{landing}/*", SCHEMA, out, ckpt, buckets=buckets)
     kept = sorted(((r.week_end_date, r.upc, r.batch_id) for r in got.collect()), key=repr)
     assert kept == sorted([
         ("09-Jun-10", "0071", 3), ("09-Jun-10", None, 4), ("09-Jun-10", "0071", 11), ("16-Jun-10", "0071", 11),
