@@ -10,7 +10,8 @@ the result names each text's connected component.
    among the first of both in any such order, so sets without a shared one
    there are alone. To count n-grams once only, those with hashes in the lowest
    third come first, ordered by count; a set's first quarter lies in them.
-3. Sets connected by shared first n-grams form candidate groups. Each is joined
+3. Sets connected by shared first n-grams form candidate groups. Large groups
+   are grouped again by the same rule with all their n-grams counted. Each is joined
    in one task with a prefix tree over its sets, most frequent n-grams first:
    a walk shares the overlap of common prefixes and leaves a branch once the
    remaining n-grams can't reach the threshold, or once it only leads to sets
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
@@ -37,6 +38,8 @@ from shelfwise.llm.words import mix, shingle_sets, slices, text_array
 WORDS = 5
 PERCENT = 75
 BLOCK_SETS = 4096
+#: Candidate groups of more sets than this are cut further by a count of all their n-grams.
+COUNTED_GROUP = 64
 _LOW = (1 << 64) // 3
 
 
@@ -225,55 +228,59 @@ def _join(blocks: DataFrame, percent: int) -> DataFrame:
     return rows.mapInArrow(_joined_blocks(percent), "a bigint, b bigint")
 
 
-def _candidates(texts: DataFrame, sizes: DataFrame, words: int, percent: int) -> DataFrame:
-    """``node`` and ``component`` of sets that share one of their first n-grams with another set."""
-    grams = texts.mapInArrow(_first_grams(words, percent), "gram bigint, node bigint")
+def _groups(grams: DataFrame, sizes: DataFrame, counted: Column, percent: int) -> DataFrame:
+    """``node`` and ``component`` of sets that share one of their first n-grams with another set.
+
+    ``grams`` has a row per ``node`` and ``gram``. Those that ``counted`` marks must be complete; they come
+    first, by count, and ``sizes`` has their number in ``low``. The others follow in order of their hashes.
+    """
     counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    is_low = (F.col("gram") >= 0) & (F.col("gram") < _LOW)
-    # Low n-grams come first, by count; the others follow in unsigned order of their hashes.
-    place = F.struct(~is_low, F.when(is_low, F.col("n")), (F.col("gram") < 0), "gram")
+    place = F.struct((~counted).alias("late"), F.when(counted, F.col("n")).alias("n"), (F.col("gram") < 0).alias("high"), "gram")
     shared = grams.join(counts, "gram").groupBy("node").agg(F.sort_array(F.collect_set(place)).alias("shared"))
-    first = shared.join(sizes, "node").select(
-        "node",
-        F.expr(
-            f"slice(shared, 1, cast(greatest(0, size - (size * {percent} + 99) div 100 + 1"
-            " - (low - size(filter(shared, x -> not x.col1)))) as int))"
-        ).alias("first"),
-    )
-    first = saved(first.select("node", F.explode("first.gram").alias("gram")), "first-grams")
+    # n-grams that no other set has come before all shared ones.
+    first = f"size - (size * {percent} + 99) div 100 + 1 - (low - size(filter(shared, x -> not x.late)))"
+    first = shared.join(sizes, "node").select("node", F.expr(f"slice(shared, 1, cast(greatest(0, {first}) as int)).gram").alias("first"))
+    first = saved(first.select("node", F.explode("first").alias("gram")), "first-grams")
     centre = first.groupBy("gram").agg(F.min("node").alias("b"))
     return connected_components(first.join(centre, "gram").select(F.col("node").alias("a"), "b").filter("a <> b").distinct())
 
 
-def link_sets(docs: DataFrame, text: str, words: int, percent: int, block: int) -> tuple[DataFrame, DataFrame]:
-    """Every row of ``docs`` with its set (``__set.node`` and ``.size``), and ``node``, ``component`` of linked sets."""
-    marked = docs.withColumn("__set", _set_column(words)(F.col(text)))
-    texts = docs.select(F.col(text).alias("text")).filter("text is not null")
+def _sized(groups: DataFrame) -> DataFrame:
+    """``groups`` with the number of sets in each as ``n``."""
+    return groups.join(groups.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "component")
+
+
+def _linked_sets(texts: DataFrame, words: int, percent: int, block: int) -> DataFrame:
+    """``node`` and ``component`` of the sets that link with another one; others may be missing or alone."""
     found = texts.select(_set_column(words)("text").alias("s")).select("s.*").filter("size > 0")
     sizes = saved(found.groupBy("node").agg(F.first("size").alias("size"), F.first("low").alias("low")), "set-sizes")
-    groups = _candidates(texts, sizes, words, percent)
-    counts = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    groups = saved(groups.join(counts, "component").withColumn("blocks", F.ceil(F.col("n") / block).cast("int")), "set-groups")
-    with_node = texts.withColumn("node", _set_column(words)("text")["node"])
-    sets = saved(
-        with_node.join(groups, "node").groupBy("node").agg(F.first("text").alias("text")).mapInArrow(_whole_sets(words), "node bigint, grams array<bigint>")
-        .join(groups, "node"),
-        "sets",
-    )
+    grams = texts.mapInArrow(_first_grams(words, percent), "gram bigint, node bigint")
+    groups = saved(_sized(_groups(grams, sizes, (F.col("gram") >= 0) & (F.col("gram") < _LOW), percent)), "set-groups")
+    with_node = texts.withColumn("node", _set_column(words)("text")["node"]).join(groups.select("node"), "node")
+    sets = saved(with_node.groupBy("node").agg(F.first("text").alias("text")).mapInArrow(_whole_sets(words), "node bigint, grams array<bigint>"), "sets")
+
+    # Passages that many texts share can connect unlike ones; a count of all their n-grams tells them apart.
+    large = sets.join(groups.filter(F.col("n") > COUNTED_GROUP).select("node"), "node")
+    size = F.size("grams").cast("long")
+    finer = _groups(large.select("node", F.explode("grams").alias("gram")), large.select("node", size.alias("size"), size.alias("low")), F.lit(True), percent)
+    groups = groups.filter(F.col("n") <= COUNTED_GROUP).unionByName(_sized(finer))
+    groups = saved(groups.withColumn("blocks", F.ceil(F.col("n") / block).cast("int")), "set-groups")
+
+    sets = sets.join(groups, "node")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    everywhere = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    once = sets.withColumn("block", F.explode(F.when(F.col("node") == F.col("component"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))))
-    links = saved(_join(once, percent), "set-links")
+    all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
+    is_first = F.col("node") == F.col("component")
+    links = saved(_join(sets.withColumn("block", F.explode(F.when(is_first, all_blocks).otherwise(F.array(own)))), percent), "set-links")
     if not groups.filter("blocks > 1").isEmpty():
         large = sets.filter("blocks > 1")
         part = connected_components(links).withColumnRenamed("component", "part")
         parts = large.select("node", "component").join(part, "node")
         main = parts.groupBy("component", "part").count().groupBy("component").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
         apart = parts.join(main, "component").filter("part <> main").select("node")
-        guests = large.join(apart, "node", "left_semi").withColumn("block", everywhere)
+        guests = large.join(apart, "node", "left_semi").withColumn("block", F.explode(all_blocks))
         again = large.withColumn("block", own).unionByName(guests)
         links = links.unionByName(saved(_join(again, percent), "set-links"))
-    return marked, connected_components(links)
+    return connected_components(links)
 
 
 def near_duplicate_groups(
@@ -286,8 +293,8 @@ def near_duplicate_groups(
     sequence as its one n-gram. A null text or one without words links with
     nothing and is its own component.
     """
-    marked, components = link_sets(docs, text, words, percent, block)
-    rows = marked.select(key, F.col("__set.node").alias("node"), F.col("__set.size").alias("n_shingles"))
+    components = _linked_sets(docs.select(F.col(text).alias("text")).filter("text is not null"), words, percent, block)
+    rows = docs.select(key, _set_column(words)(F.col(text)).alias("set")).select(key, "set.node", F.col("set.size").alias("n_shingles"))
     rows = rows.join(components, "node", "left").withColumn("group", F.coalesce("component", "node"))
     alone = rows.filter("n_shingles = 0").select(key, "n_shingles", F.col(key).alias("component_id"))
     rows = rows.filter("n_shingles > 0")
