@@ -26,18 +26,23 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     A text with fewer than five words has its whole sequence as the one shingle;
     a null text or one without words has an empty fingerprint.
     """
-    each = ", ".join(f"__h[i + {k}]" for k in range(WORDS))
-    of = f"cast(shiftrightunsigned(x, {64 - BIN_BITS}) as int)"
-    probes = ", ".join(f"__b[cast(xxhash64(j, {k}) & {BINS - 1} as int)]" for k in range(1, PROBES + 1))
+    each = ", ".join(f"get(__h, i + {k})" for k in range(WORDS))
+
+    def bin_of(x: str) -> str:
+        """Number of a hash's bin, rising with the hash."""
+        return f"(cast(shiftright({x}, {64 - BIN_BITS}) as int) + {BINS // 2})"
+
+    probes = ", ".join(f"get(__b, cast(xxhash64(j, {k}) & {BINS - 1} as int))" for k in range(1, PROBES + 1))
+    empty = "array_repeat(cast(null as bigint), %s)"
+    after = f"coalesce({bin_of('get(__m, i + 1)')}, {BINS}) - {bin_of('x')} - 1"
     steps = {
         "__h": r"transform(filter(split(%s, '[\\x20\\x09-\\x0D]+'), w -> w <> ''), w -> xxhash64(w))" % f"coalesce(`{text}`, '')",
-        "__s": f"sort_array(if(size(__h) >= {WORDS}, transform(sequence(0, greatest(0, size(__h) - {WORDS})), i -> xxhash64({each.replace('__h[', 'get(__h, ').replace(']', ')')})),"
+        "__s": f"sort_array(if(size(__h) >= {WORDS}, transform(sequence(0, greatest(0, size(__h) - {WORDS})), i -> xxhash64({each})),"
         " if(size(__h) > 0, array(xxhash64(__h)), array_repeat(0L, 0))))",
-        "__m": f"filter(__s, (x, i) -> i = 0 or {of} <> {of.replace('x,', 'get(__s, i - 1),')})",
-        "__n": f"transform(__m, x -> {of})",
-        "__b": f"transform(sequence(0, {BINS - 1}), j -> get(__m, cast(array_position(__n, j) as int) - 1))",
+        "__m": f"filter(__s, (x, i) -> i = 0 or {bin_of('x')} <> {bin_of('get(__s, i - 1)')})",
+        "__b": f"concat({empty % bin_of('get(__m, 0)')}, flatten(transform(__m, (x, i) -> concat(array(x), {empty % after}))))",
         name: f"""if(size(__m) = 0, '', array_join(transform(__b, (v, j) -> lpad(hex(coalesce(v, {probes},
-            array_min(transform(__m, x -> named_struct('order', xxhash64(j, {of}), 'value', x))).value) & 255), 2, '0')), ''))""",
+            array_min(transform(__m, x -> named_struct('order', xxhash64(j, {bin_of('x')}), 'value', x))).value) & 255), 2, '0')), ''))""",
     }
     for column, expression in steps.items():
         docs = docs.withColumn(column, F.expr(expression))
@@ -50,9 +55,9 @@ def likeness(a: Column | str, b: Column | str) -> Column:
     Two empty fingerprints are alike; an empty and another one are not.
     """
     a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
-    one, two = F.unhex(a), F.unhex(b)
-    places = F.sequence(F.lit(1), F.lit(BINS))
-    same = F.size(F.filter(places, lambda i: F.substring(one, i, F.lit(1)) == F.substring(two, i, F.lit(1)))) / BINS
+    one, two = a.cast("binary"), b.cast("binary")
+    places = F.sequence(F.lit(1), F.lit(2 * BINS), F.lit(2))
+    same = F.size(F.filter(places, lambda i: F.substring(one, i, F.lit(2)) == F.substring(two, i, F.lit(2)))) / BINS
     chance = 1 / 256
     return F.when((a == "") | (b == ""), (a == b).cast("double")).otherwise(F.greatest(F.lit(0.0), (same - chance) / (1 - chance)))
 
