@@ -13,4 +13,4 @@ def normalize_upc(upc: Column) -> Column:
     zeros, so both sides of a product join are normalised the same way. Codes
     with any other character are returned unchanged; null stays null.
     """
-    return F.when(upc.rlike("^[0-9]+$"), F.regexp_replace(upc, "^0+(?=[0-9])", "")).otherwise(upc)
+    return F.when(upc.rlike(r"^[0-9]+\z"), F.regexp_replace(upc, "^0+(?=[0-9])", "")).otherwise(upc)

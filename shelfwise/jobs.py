@@ -486,13 +486,16 @@ def replace_report_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return table
 
 
+REPORT_URL = "https://reports.example.test/api/open/today?area=A00000"
+
+
 def land_raw_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land the latest body of every report URL; return that of area A00000."""
+    """Land the latest body of every report URL; return that of REPORT_URL."""
     env = Environment(spark, "land_raw_report")
     latest = reports.latest_bodies(_fetches(spark, source_dir))
-    path = env.zones.publish(latest.select("area_code", "body"), LANDING, "report_latest", partition_by=["area_code"])
+    path = env.zones.publish(latest.select("area_code", "url", "body"), LANDING, "report_latest", partition_by=["area_code"])
     landed = spark.read.parquet(path)
-    return landed.where(F.col("area_code") == "A00000").select("area_code", "body")
+    return landed.where(F.col("url") == REPORT_URL).select("area_code", "body")
 
 
 def conform_movement_text(spark: SparkSession, text_rows: DataFrame) -> DataFrame:

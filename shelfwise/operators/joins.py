@@ -18,11 +18,11 @@ def join_product_lookup(facts: DataFrame, products: DataFrame, key: str = "upc",
     leading zeros of all-digit codes, so '0123' matches '123'. The output keeps
     the normalised code as ``key`` plus every other column of both sides.
 
-    When the product side is estimated small, the plain join is planned and
-    Spark broadcasts it. Otherwise the join is a shuffle join in which
-    products holding at least ``hot_share`` of the sales rows are spread over
-    ``buckets`` tasks (:func:`shelfwise.operators.skew.salted_join`), so a
-    product carrying a third of all sales does not land in one task.
+    This is one plain join: Spark broadcasts a small product side, and adaptive
+    execution splits a hot product of a shuffle join. With ``force_salting``,
+    for sessions without adaptive execution, products holding at least
+    ``hot_share`` of the sales rows are spread over ``buckets`` tasks
+    (:func:`shelfwise.operators.skew.salted_join`).
     """
     f = facts.withColumn(key, normalize_upc(F.col(key)))
     p = products.withColumn(key, normalize_upc(F.col(key)))
@@ -30,7 +30,7 @@ def join_product_lookup(facts: DataFrame, products: DataFrame, key: str = "upc",
     f_cols = [c for c in facts.columns if c != key]
     clash = set(p_cols) & set(f_cols)
     p = p.select(key, *[F.col(f"`{c}`").alias(f"_p_{c}" if c in clash else c) for c in p_cols])
-    j = salted_join(f, p, key, "inner", hot_share, buckets, force_salting)
+    j = salted_join(f, p, key, "inner", hot_share, buckets) if force_salting else f.join(p, key)
     return j.select(
         key, *[F.col(f"`{c}`") for c in f_cols],
         *[F.col(f"`_p_{c}`" if c in clash else f"`{c}`").alias(c) for c in p_cols],

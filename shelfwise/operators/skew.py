@@ -18,35 +18,16 @@ def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
     return counts.where(F.col("_rows") >= total * F.lit(share)).select(key)
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (the figure Spark's own join planning uses)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def broadcast_limit(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    text = str(value).strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if text.endswith(suffix):
-            return int(float(text[: -len(suffix)]) * units[suffix])
-    return int(text)
-
-
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                share: float = 0.01, buckets: int = 32, force: bool = False) -> DataFrame:
+                share: float = 0.01, buckets: int = 32) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``key`` with hot keys split over ``buckets`` tasks.
 
-    When ``small`` is estimated below the broadcast threshold the plain join
-    is returned and Spark broadcasts it (no shuffle of ``big``, no skew). Else
-    each row of ``big`` whose key is hot (see :func:`hot_keys`) gets a salt in
+    Each row of ``big`` whose key is hot (see :func:`hot_keys`) gets a salt in
     [0, buckets) from a hash of the row, the rows of ``small`` with that key
     are replicated once per salt, and the join runs on (key, salt): the hot
     key is spread over ``buckets`` tasks while every other key keeps salt 0.
     ``how`` may be 'inner' or 'left' (rows of ``big`` are never duplicated).
     """
-    if not force and estimated_bytes(small) <= broadcast_limit(small):
-        return big.join(small, key, how)
     hot = F.broadcast(hot_keys(big, key, share).withColumn("_hot", F.lit(True)))
     salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(buckets)))
     b = big.join(hot, key, "left").withColumn("_salt", F.coalesce(salt, F.lit(0)).cast("int")).drop("_hot")

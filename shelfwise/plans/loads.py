@@ -96,15 +96,12 @@ def label_weeks(spark: SparkSession, movement: DataFrame, weeks: list[dt.date])
 def load_weeks(wh: Warehouse, facts: DataFrame, weeks: list[dt.date]) -> None:
     """Replace exactly the partitions of ``weeks`` with ``facts`` (execution_date last).
 
-    Partitions of the range are dropped, the batch is appended (each task
-    writes only the weeks it holds; deliveries arrive roughly in week order so
-    that is few files per task), and weeks without rows get an empty partition.
+    Weeks with rows are overwritten in one write, so the old rows stay if it
+    fails; weeks without rows are then left with an empty partition.
     Partitions outside the range are untouched; a rerun gives the same rows.
     """
     wh.create_table(FACT, FACT_TRANSACTIONS, PARTITION)
-    wh.drop_partitions(FACT, weeks)
-    wh.append(FACT, facts)
-    wh.add_partitions(FACT, weeks)
+    wh.overwrite_partitions(FACT, facts, covered=weeks)
 
 
 def movement_backfill(spark: SparkSession, movement: DataFrame, wh: Warehouse,
@@ -164,12 +161,12 @@ def late_week_reload(spark: SparkSession, movement: DataFrame, wh: Warehouse, sn
 # --------------------------------------------------------------------------
 # Dimensions
 
+_DUMP_TIME = "yyyyMMddHHmmssSSSSSS"
 _PRODUCT_TEXT = [(c, "string") for c in PRODUCT_DUMP_COLUMNS]
 
 
 def convert_products(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Product rows in table form: normalised code, text cut to its declared
-    length (as a text table load does), size in litres rounded half up to two
+    """Product rows in table form: normalised code, text unchanged, size in litres rounded half up to two
     places. Columns in ``keep`` follow."""
     d = with_litres(rows)
     table = d.select(
@@ -230,7 +227,7 @@ def refresh_product_dimension_runs(spark: SparkSession, products: DataFrame, wh:
     (
         products.select(
             dump_line([F.col(c) for c in PRODUCT_DUMP_COLUMNS]).alias("line"),
-            F.date_format("dumped_at", "yyyyMMddHHmmss").alias("dump"),
+            F.date_format("dumped_at", _DUMP_TIME).alias("dump"),
         )
         .write.mode("overwrite").partitionBy("dump").option("lineSep", "\n").text(landing)
     )
@@ -271,7 +268,7 @@ def refresh_product_dimension_runs(spark: SparkSession, products: DataFrame, wh:
     run_map = spark.createDataFrame(plan, "run string, run_accepted boolean, source string")
     out = good.join(F.broadcast(run_map), good.dump == run_map.source, "inner")
     return out.select(
-        F.to_timestamp("run", "yyyyMMddHHmmss").alias("run_dumped_at"), "run_accepted", *DIM_PRODUCT_COLUMNS
+        F.to_timestamp("run", _DUMP_TIME).alias("run_dumped_at"), "run_accepted", *DIM_PRODUCT_COLUMNS
     )
 
 
@@ -331,7 +328,8 @@ def product_transactions_backfill(wh: Warehouse) -> DataFrame:
     the weeks they cover."""
     wh.create_table(PRODUCT_TRANSACTIONS_TABLE, PRODUCT_TRANSACTIONS, PARTITION)
     rows = product_transaction_rows(wh.table(FACT), wh.table(PRODUCT_DIM))
-    wh.overwrite_partitions(PRODUCT_TRANSACTIONS_TABLE, rows)
+    covered = {r[0] for t in (FACT, PRODUCT_TRANSACTIONS_TABLE) for r in wh.partitions(t).collect()}
+    wh.overwrite_partitions(PRODUCT_TRANSACTIONS_TABLE, rows, covered=sorted(covered))
     return wh.table(PRODUCT_TRANSACTIONS_TABLE)
 
 
@@ -371,7 +369,8 @@ def daily_report_load(spark: SparkSession, fetches: DataFrame, wh: Warehouse, zo
     (
         docs.select("fetch_id", "fetched_at", *REPORT_COLUMNS)
         .withColumn("Source", F.to_json("Source"))
-        .write.mode("overwrite").option("header", True).option("escape", '"').csv(csv_path)
+        .write.mode("overwrite").option("header", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(csv_path)
     )
     day = docs.where(F.col("UpdateDate") == F.lit(d)).select(*REPORT_COLUMNS)
     cleaned = spark.read.parquet(zones.publish(day, CLEANED, "report", d))

@@ -154,9 +154,9 @@ runs AS (SELECT dumped_at AS run, accepted,
                 max(CASE WHEN accepted THEN dumped_at END) OVER (ORDER BY dumped_at
                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS source
          FROM verdicts)
-SELECT r.run AS run_dumped_at, r.accepted AS run_accepted, left({upc_sql('s.upc')}, 100) AS upc,
-       left(s.description, 300) AS description, left(s.manufacturer, 100) AS manufacturer,
-       left(s.category, 100) AS category, left(s.sub_category, 100) AS sub_category,
+SELECT r.run AS run_dumped_at, r.accepted AS run_accepted, {upc_sql('s.upc')} AS upc,
+       s.description AS description, s.manufacturer AS manufacturer,
+       s.category AS category, s.sub_category AS sub_category,
        TRY_CAST(CAST(s.litres AS VARCHAR) AS DECIMAL(38,2)) AS product_size
 FROM runs r JOIN sizes s ON s.dumped_at = r.source
 """

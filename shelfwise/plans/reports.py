@@ -32,8 +32,12 @@ def parse_fetches(fetches: DataFrame) -> DataFrame:
     (not one JSON object), 'no_date' (UpdateDate missing or not text),
     'bad_date' (not a real day-first date and time).
     """
-    doc = F.try_parse_json(F.col("body"))
-    d = fetches.withColumn("doc", doc)
+    # A repeated key keeps its last value, as most JSON readers have it.
+    fetches.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    # The parser stops after one value, so an end mark shows whether the body is exactly one.
+    body = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]')))
+    one = (F.try_variant_get(body, "$[1]", "string") == "end") & F.try_variant_get(body, "$[2]", "variant").isNull()
+    d = fetches.withColumn("doc", F.when(one, F.try_variant_get(body, "$[0]", "variant")))
     is_object = F.coalesce(F.schema_of_variant(F.col("doc")).startswith("OBJECT"), F.lit(False))
     date_type = F.schema_of_variant(F.variant_get(F.col("doc"), "$.UpdateDate", "variant"))
     is_text = F.coalesce(date_type == "STRING", F.lit(False))

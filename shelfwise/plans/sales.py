@@ -56,7 +56,7 @@ def materialize_sales(spark, movement: DataFrame, path: str) -> DataFrame:
     week partitions when filtered by week. Rows whose week label cannot be
     read land in the partition ``week=__HIVE_DEFAULT_PARTITION__`` (null week).
     """
-    sales(movement).write.mode("overwrite").partitionBy("week").parquet(path)
+    sales(movement).hint("rebalance", "week").write.mode("overwrite").partitionBy("week").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -519,9 +519,7 @@ def product_week_over_week(movement: DataFrame) -> DataFrame:
         sales(movement).where(F.col("week").isNotNull() & F.col("upc").isNotNull())
         .groupBy("upc", "week").agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units"))
     )
-    w = Window.partitionBy("upc").orderBy("week")
-    prev_week = F.lag("week").over(w)
-    prev = F.when(prev_week == F.date_sub(F.col("week"), 7), F.lag("units").over(w))
+    prev = F.max("units").over(Window.partitionBy("upc").orderBy(F.unix_date("week")).rangeBetween(-7, -7))
     return weekly.select("upc", "week", "units", prev.alias("prev_units")).withColumn(
         "change", F.col("units") - F.col("prev_units")
     )
@@ -740,26 +738,17 @@ def approx_top_products(movement: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def approx_distinct_upcs_per_store(movement: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct products per store, estimated with HyperLogLog++.
+def approx_distinct_upcs_per_store(movement: DataFrame, log_size: int = 14) -> DataFrame:
+    """Distinct products per store, estimated with theta sketches in one pass.
 
-    The sketch (relative standard deviation ``rsd``) keeps memory per store
-    fixed however many products it sells. Stores whose estimate is at most
-    ``exact_below`` are counted exactly from a second, filtered pass limited to
-    those stores, so small stores get exact answers where a sketch's linear
-    counting would still be a few off.
+    A sketch keeps at most 2**log_size hashes per store, so memory is fixed
+    however many products it sells, and counts exactly up to that many.
     """
     rows = movement.where(F.col("store_num").isNotNull() & F.col("upc").isNotNull()).select(
         "store_num", normalize_upc(F.col("upc")).alias("upc")
     )
-    est = rows.groupBy("store_num").agg(
-        F.approx_count_distinct("upc", rsd).alias("est"), F.count(F.lit(1)).alias("exact_rows")
-    )
-    small = est.where(F.col("est") <= exact_below).select("store_num")
-    exact = (
-        rows.join(small, "store_num", "left_semi")
-        .groupBy("store_num").agg(F.count_distinct("upc").alias("exact"))
-    )
-    return est.join(exact, "store_num", "left").select(
-        "store_num", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("products"), "exact_rows"
+    return rows.groupBy("store_num").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("upc", log_size)).cast("double").alias("products"),
+        F.count(F.lit(1)).alias("exact_rows"),
     )
+

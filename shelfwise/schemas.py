@@ -28,8 +28,8 @@ FACT_TRANSACTIONS = [
 
 # dim_product_lookup, bound by position to the product dump.
 DIM_PRODUCT_LOOKUP = [
-    ("upc", "varchar(100)"), ("description", "varchar(300)"), ("manufacturer", "varchar(100)"),
-    ("category", "varchar(100)"), ("sub_category", "varchar(100)"),
+    ("upc", "string"), ("description", "string"), ("manufacturer", "string"),
+    ("category", "string"), ("sub_category", "string"),
     ("product_size", "decimal(38,2)"),
 ]
 

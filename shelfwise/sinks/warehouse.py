@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import as_date
@@ -108,10 +108,20 @@ class Warehouse:
         finally:
             self.spark.conf.set(key, old)
 
-    def overwrite_partitions(self, table: str, df: DataFrame) -> None:
-        """Replace exactly the partitions present in ``df`` (last column is the partition)."""
+    def overwrite_partitions(self, table: str, df: DataFrame, covered: list[dt.date] | None = None) -> None:
+        """Replace the partitions present in ``df`` (last column is the partition).
+
+        Dates of ``covered`` without rows are emptied once the write has succeeded.
+        """
+        column = df.columns[-1]
+        written = Observation()
+        df = df.observe(written, F.collect_set(column).alias("dates"))
         with self._dynamic_overwrite():
             self._sized(table, df).write.insertInto(f"{self.database}.{table}", overwrite=True)
+        if covered:
+            without = sorted(set(covered) - set(written.get["dates"]))
+            self.drop_partitions(table, without, column)
+            self.add_partitions(table, without, column)
 
     def add_partitions(self, table: str, values: list[dt.date], column: str = "execution_date") -> None:
         """Register (possibly empty) partitions that do not exist yet."""

@@ -6,12 +6,8 @@ The input is a folder into which deliveries land as Parquet files (with the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfwise.functions.dates import exact_week, parse_week_label
 from shelfwise.plans.loads import conform_facts
@@ -51,78 +47,51 @@ def stream_fact_load(spark: SparkSession, landing_dir: str, schema: str, fact_di
 
 
 def stream_first_deliveries(spark: SparkSession, landing_dir: str, schema: str, out_dir: str, checkpoint_dir: str,
-                            window_days: int = 21, files_per_trigger: int = 128, buckets: int = 1024) -> DataFrame:
+                            window_days: int = 21, files_per_trigger: int = 128) -> DataFrame:
     """Drop repeated and re-sent deliveries of a sale from the stream.
 
     A row arriving within ``window_days`` after the last emitted row of the
     same sale (equal sale columns) is dropped; a later one is emitted and
     restarts the window. Copies of a sale are taken in (received_at,
-    batch_id) order. Returns the emitted rows (an exactly-once file sink).
-
-    State is kept per hash bucket of the sale, not per sale, so the Python
-    state function runs once per bucket and micro-batch instead of once per
-    sale: ``buckets`` sets how many (fix it for the life of a checkpoint; size
-    it so a bucket holds some thousands of live sales). A sale is identified
-    by the JSON text of its sale columns, which is exact and treats nulls as
-    equal. A bucket's state maps each live sale to the time of its last
-    emitted row; a sale leaves it once the event-time watermark (the latest
-    arrival seen) passes its window, so state stays bounded by the sales of
-    the last ``window_days``, and the bucket's timeout fires for the earliest
-    such expiry. Copies arriving at the same moment collapse chunk by chunk
-    before ordering, so a sale delivered many times never needs all its
-    copies in memory at once.
+    batch_id) order. Returns the emitted rows.
+
+    Each micro-batch folds a sale's arrival times, starting from its last
+    emitted one, and writes the emitted rows and the new last time under the
+    batch's own folder, which the next batch reads. A replayed batch rewrites
+    its folder, so a restart gives the same result. Every sale's first row is
+    emitted whatever files it comes with, also when they arrive out of order.
+    A sale leaves the state once a batch only holds arrivals more than
+    ``window_days`` after its last emitted row.
     """
-    window_us = window_days * 86_400 * 1_000_000
-    out_cols = EXPORT_COLUMNS + ["batch_id", "received_at"]
-    sale = F.to_json(F.struct(*[F.col(c) for c in SALE_COLUMNS]))
-    rows = (
-        read_deliveries(spark, landing_dir, schema, files_per_trigger)
-        .withColumn("_k", sale)
-        .withColumn("_t", F.unix_micros("received_at"))
-        .withColumn("_bucket", F.pmod(F.xxhash64("_k"), F.lit(buckets)))
-    )
-    out_schema = rows.select(*out_cols).schema
-
-    def first_arrivals(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last = dict(zip(*state.get)) if state.exists else {}
-        # One candidate per (sale, arrival time): the smallest batch_id.
-        order = ["_k", "_t", "batch_id"]
-        parts = [
-            pdf.sort_values(order, kind="stable").drop_duplicates(["_k", "_t"])
-            for pdf in pdfs if len(pdf)
-        ]
-        emitted = None
-        if parts:
-            cands = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
-            cands = cands.sort_values(order, kind="stable").drop_duplicates(["_k", "_t"])
-            keep = []
-            for k, t in zip(cands["_k"].tolist(), cands["_t"].tolist()):
-                prev = last.get(k)
-                ok = prev is None or t - prev > window_us
-                keep.append(ok)
-                if ok:
-                    last[k] = t
-            emitted = cands[keep]
-        watermark_ms = state.getCurrentWatermarkMs()
-        live = {k: t for k, t in last.items() if (t + window_us) // 1000 > watermark_ms}
-        if live:
-            state.update((list(live), [int(t) for t in live.values()]))
-            state.setTimeoutTimestamp((min(live.values()) + window_us) // 1000)
-        else:
-            state.remove()
-        if emitted is not None and len(emitted):
-            yield emitted[out_cols]
-
-    deduped = (
-        rows.withWatermark("received_at", "0 seconds")
-        .groupBy("_bucket")
-        .applyInPandasWithState(
-            first_arrivals, out_schema, "sales array<string>, last array<bigint>", "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+    arrival = "struct<received_at:timestamp,batch_id:bigint>"
+    rows = read_deliveries(spark, landing_dir, schema, files_per_trigger)
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        times = batch.groupBy(*SALE_COLUMNS, "received_at").agg(F.min("batch_id").alias("batch_id"))
+        new = times.groupBy(*SALE_COLUMNS).agg(
+            F.sort_array(F.collect_list(F.struct("received_at", "batch_id"))).alias("arrivals")
+        ).withColumn("last", F.lit(None).cast("timestamp"))
+        if batch_id:
+            oldest = batch.agg(F.min("received_at")).first()[0]
+            live = spark.read.parquet(f"{out_dir}/batch={batch_id - 1}")
+            if oldest is not None:
+                live = live.where(F.col("last") >= F.lit(oldest) - F.expr(f"interval {window_days} days"))
+            old = live.select(*SALE_COLUMNS, F.lit(None).cast(f"array<{arrival}>").alias("arrivals"), "last")
+            new = new.unionByName(old).groupBy(*SALE_COLUMNS).agg(
+                F.max("arrivals").alias("arrivals"), F.max("last").alias("last")
+            )
+        folded = F.expr(f"""aggregate(coalesce(arrivals, array()),
+            named_struct('last', last, 'emitted', cast(array() as array<{arrival}>)),
+            (s, a) -> if(s.last is null or a.received_at > s.last + interval {window_days} days,
+                         named_struct('last', a.received_at, 'emitted', s.emitted || array(a)), s))""")
+        new.select(*SALE_COLUMNS, folded.alias("f")).select(*SALE_COLUMNS, "f.last", "f.emitted").write.mode(
+            "overwrite"
+        ).parquet(f"{out_dir}/batch={batch_id}")
+
+    _run(rows.writeStream.foreachBatch(save), checkpoint_dir)
+    return spark.read.parquet(out_dir).select(*EXPORT_COLUMNS, F.explode("emitted").alias("e")).select(
+        *EXPORT_COLUMNS, "e.batch_id", "e.received_at"
     )
-    _run(deduped.writeStream.format("parquet").option("path", out_dir), checkpoint_dir)
-    return spark.read.parquet(out_dir)
 
 
 def stream_weekly_totals(spark: SparkSession, landing_dir: str, schema: str, out_dir: str, checkpoint_dir: str,
@@ -137,13 +106,12 @@ def stream_weekly_totals(spark: SparkSession, landing_dir: str, schema: str, out
     Spark's own watermark advances once per micro-batch, so a trigger that
     catches up on many landing days would measure them all against one stale
     watermark. This job therefore carries the watermark itself: each
-    micro-batch reads the greatest week end seen by the batches before it
-    (``state/batch_id=N``), derives the per-day watermarks of its own landing
-    days (one row per day reaches the driver), keeps the rows that are not
-    late, and writes its partial weekly totals to ``totals/batch_id=N`` and its
-    new greatest week end to ``state/batch_id=N``. A replayed batch rewrites its
-    own folders, so a restart gives the same result; the result is the sum of
-    the partial totals.
+    micro-batch writes the greatest week end of each of its landing days to
+    ``state/batch_id=N`` (one row per day reaches the driver) and its partial
+    weekly totals to ``totals/batch_id=N``. Only days before a row's own count,
+    so it makes no difference how a day's files fall into micro-batches. A
+    replayed batch rewrites its own folders, so a restart gives the same
+    result; the result is the sum of the partial totals.
     """
     import datetime as dt
 
@@ -157,21 +125,15 @@ def stream_weekly_totals(spark: SparkSession, landing_dir: str, schema: str, out
     )
     state_dir, totals_dir = f"{out_dir}/state", f"{out_dir}/totals"
 
-    def previous_max(batch_id: int):
-        try:
-            prior = spark.read.parquet(state_dir).where(F.col("batch_id") < batch_id)
-        except Exception:
-            return None
-        return prior.agg(F.max("max_week")).collect()[0][0]
-
     def save(batch: DataFrame, batch_id: int) -> None:
-        seen = previous_max(batch_id)
-        per_day = sorted(tuple(r) for r in batch.groupBy("day").agg(F.max("week")).collect())
-        marks, running = [], seen
-        for day, top in per_day:
-            cutoff = None if running is None else running - dt.timedelta(days=lateness_days)
-            marks.append((day, cutoff))
-            running = top if running is None else max(running, top)
+        batch.groupBy("day").agg(F.max("week").alias("max_week")).write.mode("overwrite").parquet(
+            f"{state_dir}/batch_id={batch_id}"
+        )
+        seen = spark.read.parquet(state_dir).where(F.col("batch_id") <= batch_id)
+        marks, running = [], None
+        for day, top in sorted(map(tuple, seen.where("day is not null").groupBy("day").agg(F.max("max_week")).collect())):
+            marks.append((day, running and running - dt.timedelta(days=lateness_days)))
+            running = max(running or top, top)
         watermarks = spark.createDataFrame(marks, "day date, cutoff date")
         kept = batch.join(F.broadcast(watermarks), "day").where(
             F.col("cutoff").isNull() | (F.col("week") >= F.col("cutoff"))
@@ -179,9 +141,6 @@ def stream_weekly_totals(spark: SparkSession, landing_dir: str, schema: str, out
         kept.groupBy("week").agg(
             F.count(F.lit(1)).alias("rows"), F.sum("units").alias("units")
         ).write.mode("overwrite").parquet(f"{totals_dir}/batch_id={batch_id}")
-        spark.createDataFrame([(running,)], "max_week date").write.mode("overwrite").parquet(
-            f"{state_dir}/batch_id={batch_id}"
-        )
 
     _run(rows.writeStream.foreachBatch(save), checkpoint_dir)
     return spark.read.parquet(totals_dir).groupBy("week").agg(
@@ -202,24 +161,24 @@ def stream_delivery_counts(spark: SparkSession, landing_dir: str, schema: str, o
     """Running counts per landing day: rows, distinct delivery batches, late rows.
 
     A late row's week end (read leniently) lies more than ``late_days`` before
-    its landing day. The aggregate is kept in the state store across restarts;
-    each micro-batch writes the days it updated to its own folder, and the
-    result is the last update of each day.
+    its landing day. Counts per day and delivery are kept in the state store across
+    restarts; each micro-batch writes those it updated to its own folder, and the
+    result sums the last update of each.
     """
     rows = read_deliveries(spark, landing_dir, schema, files_per_trigger).select(
         F.to_date("received_at").alias("received_date"), "batch_id",
         parse_week_label(F.col("week_end_date")).alias("week"),
     )
     late = F.date_diff(F.col("received_date"), F.col("week")) > late_days
-    counts = rows.groupBy("received_date").agg(
-        F.count(F.lit(1)).alias("rows"), F.collect_set("batch_id").alias("batch_ids"),
+    counts = rows.groupBy("received_date", "batch_id").agg(
+        F.count(F.lit(1)).alias("rows"),
         F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"),
     )
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "received_date", "rows", F.size("batch_ids").cast("long").alias("batches"), "late_rows"
-        ).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        batch.withColumnRenamed("batch_id", "delivery").write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
     _run(counts.writeStream.outputMode("update").foreachBatch(save), checkpoint_dir)
-    return latest_updates(spark, out_dir, ["received_date"]).select("received_date", "rows", "batches", "late_rows")
+    return latest_updates(spark, out_dir, ["received_date", "delivery"]).groupBy("received_date").agg(
+        F.sum("rows").alias("rows"), F.count("delivery").alias("batches"), F.sum("late_rows").alias("late_rows")
+    )

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from shelfwise.streaming.movement import stream_fact_load, stream_first_deliveries
+from shelfwise.streaming.movement import stream_fact_load, stream_first_deliveries, stream_weekly_totals
 
 SCHEMA = (
     "week_end_date string, store_num bigint, upc string, units int, visits int, hhs int, "
@@ -31,8 +31,7 @@ def _land(spark, folder, name, rows, day):
         os.utime(os.path.join(path, f), (stamp, stamp))
 
 
-@pytest.mark.parametrize("buckets", [1, 1024])
-def test_dedup_rules_and_restart(spark, tmp_path, buckets):
+def test_dedup_rules_and_restart(spark, tmp_path):
     t0 = dt.datetime(2010, 6, 10, 8, 0)
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     first = [
@@ -47,9 +46,9 @@ def test_dedup_rules_and_restart(spark, tmp_path, buckets):
         _row("16-Jun-10", "0071", 5, 11, t0 + dt.timedelta(days=43)),  # another sale
     ]
     _land(spark, landing, "d1", first, 0)
-    stream_first_deliveries(spark, f"{landing}/*", SCHEMA, out, ckpt, buckets=buckets)
+    stream_first_deliveries(spark, f"{landing}/*", SCHEMA, out, ckpt)
     _land(spark, landing, "d2", second, 1)
-    got = stream_first_deliveries(spark, f"{landing}/*", SCHEMA, out, ckpt, buckets=buckets)
+    got = stream_first_deliveries(spark, f"{landing}/*", SCHEMA, out, ckpt)
     kept = sorted(((r.week_end_date, r.upc, r.batch_id) for r in got.collect()), key=repr)
     assert kept == sorted([
         ("09-Jun-10", "0071", 3), ("09-Jun-10", None, 4), ("09-Jun-10", "0071", 11), ("16-Jun-10", "0071", 11),
@@ -99,3 +98,25 @@ def test_quarantine_report_counts_what_the_stream_quarantined(spark, tmp_path):
         (1, "case", 1), (1, "no_label", 1), (1, "unpadded", 1), (2, "not_wednesday", 1), (2, "unreadable", 1),
     ]
     assert {(r.batch_id, r.batch_rows) for r in report.collect()} == {(1, 4), (2, 3)}
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 2, 128])
+def test_streams_do_not_depend_on_file_batches(spark, tmp_path, files_per_trigger):
+    t0 = dt.datetime(2010, 6, 10, 8, 0)
+    landing = str(tmp_path / "in")
+    # One delivery in three files, then an older one that arrives last.
+    for i, (label, when) in enumerate([
+        ("09-Jun-10", t0), ("05-May-10", t0), ("02-Jun-10", t0), ("02-Jun-10", t0 - dt.timedelta(days=3)),
+    ]):
+        _land(spark, landing, f"d{i}", [_row(label, str(i), 1, 1, when)], i)
+    first = stream_first_deliveries(
+        spark, f"{landing}/*", SCHEMA, str(tmp_path / "first"), str(tmp_path / "c1"), files_per_trigger=files_per_trigger
+    )
+    assert sorted(r.upc for r in first.collect()) == ["0", "1", "2", "3"]
+    one_day = str(tmp_path / "day")
+    for i, label in enumerate(["09-Jun-10", "05-May-10"]):
+        _land(spark, one_day, f"d{i}", [_row(label, str(i), 1, 1, t0)], i)
+    totals = stream_weekly_totals(
+        spark, f"{one_day}/*", SCHEMA, str(tmp_path / "totals"), str(tmp_path / "c2"), files_per_trigger=files_per_trigger
+    )
+    assert {r.week: r.units for r in totals.collect()} == {dt.date(2010, 6, 9): 1, dt.date(2010, 5, 5): 1}
