@@ -57,14 +57,11 @@ class QualityModel:
     bias: float
 
     @classmethod
-    def fit(cls, rows: list[np.ndarray], labels: list[int], passes: int = 3, rate: float = 1.0, l1: float = 0.02, l2: float = 0.1) -> QualityModel:
-        """Learn from each text's features (one row per word); without any text the score is 1/2."""
+    def fit(cls, rows: list[tuple[np.ndarray, np.ndarray]], labels: list[int], passes: int = 3, rate: float = 1.0, l1: float = 0.02, l2: float = 0.1) -> QualityModel:
+        """Learn from each text's features and their shares; without any text the score is 1/2."""
         size = (1 << FEATURE_BITS) + 1
-        z, n, weights = np.zeros(size), np.zeros(size), np.zeros(size)
-        prepared = []
-        for r in rows:
-            at, count = np.unique(r, return_counts=True)
-            prepared.append((np.append(at, size - 1), np.append(count / max(1, len(r)), 1.0)))
+        z, n = np.zeros(size), np.zeros(size)
+        prepared = [(np.append(at, size - 1), np.append(share, 1).astype(np.float32)) for at, share in rows]
         for turn in range(passes):
             for i in np.random.default_rng(turn).permutation(len(prepared)):
                 at, value = prepared[i]
@@ -91,13 +88,20 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-@F.arrow_udf(T.ArrayType(T.IntegerType()))
-def _feature_rows(texts: pa.Array) -> pa.Array:
-    found = []
+_VECTOR = T.StructType([T.StructField("at", T.ArrayType(T.IntegerType())), T.StructField("share", T.ArrayType(T.FloatType()))])
+
+
+@F.arrow_udf(_VECTOR)
+def _vectors(texts: pa.Array) -> pa.Array:
+    """The distinct features of each text and their shares of its words' features."""
+    at, share = [], []
     for part in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text"):
         rows, bounds = features(text_array(part, "text"))
-        found += [rows[a:b].ravel() for a, b in zip(bounds[:-1], bounds[1:])]
-    return pa.array(found, pa.list_(pa.int32()))
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            found, count = np.unique(rows[a:b], return_counts=True)
+            at.append(found)
+            share.append((count / max(1, b - a)).astype(np.float32))
+    return pa.StructArray.from_arrays([pa.array(at, pa.list_(pa.int32())), pa.array(share, pa.list_(pa.float32()))], ["at", "share"])
 
 
 def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id") -> QualityModel:
@@ -107,9 +111,9 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality",
     )
     chance = min(1.0, SAMPLE_TEXTS / max(1, rows.count()))
     drawn = rows.filter(F.pmod("draw", F.lit(1 << 30)) < chance * (1 << 30))
-    sample = drawn.select("draw", "label", _feature_rows("text").alias("features")).toPandas().sort_values("draw", kind="stable")
-    width = features(pa.array(["a"], pa.large_string()))[0].shape[1]
-    return QualityModel.fit([np.asarray(r, np.int32).reshape(-1, width) for r in sample["features"]], sample["label"].tolist())
+    sample = drawn.select("draw", "label", _vectors("text").alias("v")).select("draw", "label", "v.at", "v.share").toArrow().sort_by("draw")
+    rows = [(a.values.to_numpy().astype(np.int32), b.values.to_numpy()) for a, b in zip(sample["at"], sample["share"])]
+    return QualityModel.fit(rows, sample["label"].to_pylist())
 
 
 def quality_score(text: Column | str, model: Broadcast) -> Column:
