@@ -161,7 +161,7 @@ def late_week_reload(spark: SparkSession, movement: DataFrame, wh: Warehouse, sn
 # --------------------------------------------------------------------------
 # Dimensions
 
-_DUMP_TIME = "yyyyMMddHHmmssSSSSSS"
+_DUMP_TIME = "yyyyMMddHHmmss_SSSSSS"
 _PRODUCT_TEXT = [(c, "string") for c in PRODUCT_DUMP_COLUMNS]
 
 
