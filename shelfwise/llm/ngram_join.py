@@ -92,11 +92,13 @@ def _first_grams(words: int, percent: int):
 
 
 def _whole_sets(words: int):
+    """The set of each text with its hash."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             hashes, bounds = shingle_sets(text_array(part, "text"), words)
             grams = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part.column(part.schema.get_field_index("node")), grams], ["node", "grams"])
+            yield pa.RecordBatch.from_arrays([pa.array(_set_hashes(hashes, bounds)), grams], ["node", "grams"])
 
     return rows
 
@@ -250,14 +252,19 @@ def _sized(groups: DataFrame) -> DataFrame:
     return groups.join(groups.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "component")
 
 
-def _linked_sets(texts: DataFrame, words: int, percent: int, block: int) -> DataFrame:
-    """``node`` and ``component`` of the sets that link with another one; others may be missing or alone."""
-    found = texts.select(_set_column(words)("text").alias("s")).select("s.*").filter("size > 0")
-    sizes = saved(found.groupBy("node").agg(F.first("size").alias("size"), F.first("low").alias("low")), "set-sizes")
-    grams = texts.mapInArrow(_first_grams(words, percent), "gram bigint, node bigint")
+def _linked_sets(texts: DataFrame, found: DataFrame, words: int, percent: int, block: int) -> DataFrame:
+    """``node`` and ``component`` of the sets that link with another one; others may be missing or alone.
+
+    ``texts`` has ``key`` and ``text``; ``found`` has the ``node``, ``size`` and ``low`` of each one's set.
+    """
+    sizes = found.filter("size > 0").groupBy("node").agg(F.first("size").alias("size"), F.first("low").alias("low"), F.min("key").alias("key"))
+    sizes = saved(sizes, "set-sizes")
+    grams = texts.select("text").mapInArrow(_first_grams(words, percent), "gram bigint, node bigint")
     groups = saved(_sized(_groups(grams, sizes, (F.col("gram") >= 0) & (F.col("gram") < _LOW), percent)), "set-groups")
-    with_node = texts.withColumn("node", _set_column(words)("text")["node"]).join(groups.select("node"), "node")
-    sets = saved(with_node.groupBy("node").agg(F.first("text").alias("text")).mapInArrow(_whole_sets(words), "node bigint, grams array<bigint>"), "sets")
+    # One text stands for each set. Where keys repeat, further texts come along; the joins below leave them out.
+    chosen = sizes.join(groups, "node").select(F.col("key").alias("chosen"))
+    whole = texts.join(chosen, F.col("key").eqNullSafe(F.col("chosen")), "left_semi").select("text")
+    sets = saved(whole.mapInArrow(_whole_sets(words), "node bigint, grams array<bigint>"), "sets")
 
     # Passages that many texts share can connect unlike ones; a count of all their n-grams tells them apart.
     large = sets.join(groups.filter(F.col("n") > COUNTED_GROUP).select("node"), "node")
@@ -293,13 +300,14 @@ def near_duplicate_groups(
     sequence as its one n-gram. A null text or one without words links with
     nothing and is its own component.
     """
-    components = _linked_sets(docs.select(F.col(text).alias("text")).filter("text is not null"), words, percent, block)
-    rows = docs.select(key, _set_column(words)(F.col(text)).alias("set")).select(key, "set.node", F.col("set.size").alias("n_shingles"))
-    rows = rows.join(components, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    alone = rows.filter("n_shingles = 0").select(key, "n_shingles", F.col(key).alias("component_id"))
-    rows = rows.filter("n_shingles > 0")
-    smallest = rows.groupBy("group").agg(F.min(key).alias("component_id"))
-    return rows.join(smallest, "group").select(key, "n_shingles", "component_id").unionByName(alone)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    found = saved(texts.select("key", _set_column(words)("text").alias("s")).select("key", "s.*"), "text-sets")
+    components = _linked_sets(texts.filter("text is not null"), found, words, percent, block)
+    rows = found.select("key", "node", F.col("size").alias("n_shingles"))
+    alone = rows.filter("n_shingles = 0").select("key", "n_shingles", F.col("key").alias("component_id"))
+    rows = rows.filter("n_shingles > 0").join(components, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    smallest = rows.groupBy("group").agg(F.min("key").alias("component_id"))
+    return rows.join(smallest, "group").select("key", "n_shingles", "component_id").unionByName(alone).withColumnRenamed("key", key)
 
 
 def drop_near_duplicates(
