@@ -83,42 +83,34 @@ FROM f GROUP BY dumped_at, {upc_sql()} HAVING sum(c) >= 2
 def product_dump_changes(products: DataFrame) -> DataFrame:
     """Products added, removed or changed between each pair of consecutive dumps.
 
-    Each dump's state per code is the set of its distinct rows. States of dump
-    d and of the dump before it are aligned by a full outer join on (d, upc);
-    only the list of dump times (one row per dump) is ordered on its own.
+    Every row takes part in two comparisons: with the dump before its own and
+    with the one after. Equal rows of both dumps meet first, then the rows of a
+    code; a code differs if one of its rows is in one dump only. Only the list
+    of dump times (one row per dump) is ordered on its own.
     """
-    cols = [c for c in PRODUCT_DUMP_COLUMNS if c != "upc"]
-    state = (
-        products.select("dumped_at", *PRODUCT_DUMP_COLUMNS).distinct()
-        .groupBy("dumped_at", "upc")
-        .agg(
-            F.array_sort(F.collect_list(F.struct(*cols))).alias("value"),
-            F.min("description").alias("description"),
-        )
-    )
-    dumps = products.select("dumped_at").distinct()
     order = Window.orderBy("dumped_at")
-    pairs = dumps.select(F.col("dumped_at").alias("before"), F.lead("dumped_at").over(order).alias("after"))
-    pairs = pairs.where(F.col("after").isNotNull())
-    after = state.join(F.broadcast(pairs.select(F.col("after").alias("dumped_at"))), "dumped_at").alias("a")
-    before = state.join(F.broadcast(pairs), state.dumped_at == pairs.before).select(
-        F.col("after").alias("dumped_at"), "upc", "value", "description"
-    ).alias("b")
-    j = after.join(
-        before, (F.col("a.dumped_at") == F.col("b.dumped_at")) & F.col("a.upc").eqNullSafe(F.col("b.upc")), "full"
+    dumps = products.select("dumped_at").where("dumped_at is not null").distinct().select(
+        "dumped_at", F.lag("dumped_at").over(order).alias("previous"), F.lead("dumped_at").over(order).alias("next")
+    )
+    sides = F.array(
+        F.struct(F.when(F.col("previous").isNotNull(), F.col("dumped_at")).alias("later"), F.lit(True).alias("is_later")),
+        F.struct(F.col("next").alias("later"), F.lit(False).alias("is_later")),
+    )
+    rows = products.join(dumps, "dumped_at").select(F.explode(sides).alias("side"), *PRODUCT_DUMP_COLUMNS)
+    rows = rows.select("side.*", *PRODUCT_DUMP_COLUMNS).where("later is not null")
+    distinct = rows.groupBy("later", *PRODUCT_DUMP_COLUMNS).agg(
+        F.bool_or("is_later").alias("after"), F.bool_or(~F.col("is_later")).alias("before")
+    )
+    codes = distinct.groupBy("later", "upc").agg(
+        F.bool_or("after").alias("after"), F.bool_or("before").alias("before"),
+        F.bool_or(F.col("after") != F.col("before")).alias("differs"),
+        F.min(F.when(F.col("before"), F.col("description"))).alias("description_before"),
+        F.min(F.when(F.col("after"), F.col("description"))).alias("description_after"),
     )
-    a_present, b_present = F.col("a.dumped_at").isNotNull(), F.col("b.dumped_at").isNotNull()
-    change = (
-        F.when(~b_present, "added").when(~a_present, "removed")
-        .when(F.col("a.value") != F.col("b.value"), "changed")
+    change = F.when(~F.col("before"), "added").when(~F.col("after"), "removed").otherwise("changed")
+    return codes.where("differs").select(
+        F.col("later").alias("dumped_at"), "upc", change.alias("change"), "description_before", "description_after"
     )
-    return j.select(
-        F.coalesce(F.col("a.dumped_at"), F.col("b.dumped_at")).alias("dumped_at"),
-        F.when(a_present, F.col("a.upc")).otherwise(F.col("b.upc")).alias("upc"),
-        change.alias("change"),
-        F.col("b.description").alias("description_before"),
-        F.col("a.description").alias("description_after"),
-    ).where(F.col("change").isNotNull())
 
 
 SIZE_TO_LITRES_SQL = f"""

@@ -31,12 +31,14 @@ def stream_fact_load(spark: SparkSession, landing_dir: str, schema: str, fact_di
     conformed as the weekly load does; other rows go to the quarantine folder
     unchanged. Both sinks are exactly-once file sinks with their own
     checkpoints, so a restart neither loses nor repeats a delivery. Returns the
-    fact rows loaded so far.
+    fact rows loaded so far. Each micro-batch gathers a week's rows before it
+    writes them, so late rows don't leave a file per task and week.
     """
     rows = read_deliveries(spark, landing_dir, schema, files_per_trigger).withColumn(
         "execution_date", exact_week(F.col("week_end_date"))
     )
     facts = conform_facts(rows.where(F.col("execution_date").isNotNull()), keep=["execution_date"])
+    facts = facts.hint("rebalance", "execution_date")
     _run(
         facts.writeStream.format("parquet").partitionBy("execution_date").option("path", fact_dir),
         f"{checkpoint_dir}/facts",
