@@ -59,8 +59,7 @@ class BytePairCodec:
         self.automaton = SuffixAutomaton(sorted(vocabulary))
         self.ending = self._tokens_by_state(vocabulary)
         self.compatible: dict[tuple[int, int], bool] = {}
-        marks = {c: array("I", [self.byte_id[ord(c)]]).tobytes() for c in ".,;:!?"}
-        self.cache = WordCache(lambda word: self.chunk_ids(" " + word), marks)
+        self.cache = WordCache(lambda word: self.chunk_ids(" " + word), self.chunk_ids)
         self.specials = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
 
     def _tokens_by_state(self, vocabulary: dict[bytes, int]) -> list[tuple[tuple[int, int], ...]]:

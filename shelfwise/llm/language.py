@@ -72,7 +72,11 @@ class LanguageModel:
     @cached_property
     def parsed(self) -> WordCache:
         """A memo of parse."""
-        return WordCache(self.parse, dict.fromkeys(".,;:!?", b""))
+        return WordCache(self.parse, lambda marks: b"")
+
+    def __getstate__(self) -> dict:
+        """Tasks start with a memo of their own."""
+        return {k: v for k, v in vars(self).items() if k != "parsed"}
 
     def predict(self, text: str) -> tuple[str, float]:
         """The language, and its share when languages are weighted by their inverse entropy."""

@@ -24,11 +24,14 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.storage import saved
 from shelfwise.llm.word_cache import WordCache
+from shelfwise.llm.words import slices
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 #: A source with at least this part of all text bytes has its own queue.
 OWN_QUEUE = 1 / 256
+#: Texts that are cut at a time.
+CUT_ROWS = 256
 
 
 @lru_cache(maxsize=1)
@@ -43,7 +46,7 @@ def _word_ids(definition: str) -> WordCache:
     def ids(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    return WordCache(ids, {c: ids(c) for c in ".,;:!?"})
+    return WordCache(ids, ids)
 
 
 def _tokenized(definition: str, queues: dict[str | None, int], end: int):
@@ -54,13 +57,13 @@ def _tokenized(definition: str, queues: dict[str | None, int], end: int):
         last = np.array([end], "<u4").tobytes()
         given = [0] * (len(queues) + 1)
         part = TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in slices(batches, "text"):
             texts, sources = (batch.column(batch.schema.get_field_index(c)) for c in ("text", "source"))
             ids, queue, before = [], [], []
             for text, source in zip(texts, sources.to_pylist()):
                 cache.trim()
                 own = queues.get(source, 0)
-                ids.append(b"".join(map(cache.__getitem__, filter(None, (text.as_py() or "").split(" ")))) + last)
+                ids.append(b"".join(map(cache.__getitem__, filter(None, (text.as_py() or "").replace("\n", " ").split(" ")))) + last)
                 queue.append(own)
                 before.append(given[own])
                 given[own] += len(ids[-1]) // 4
@@ -110,7 +113,7 @@ class Mixture:
 
 def _cut(mixture: Mixture):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, CUT_ROWS) for whole in batches for at in range(0, whole.num_rows, CUT_ROWS)):
             ids, queue, first = (batch.column(batch.schema.get_field_index(c)) for c in ("ids", "queue", "first"))
             row, start, cut, total, sequence, offset = [], [], [], [], [], []
             for i, (text, own, at) in enumerate(zip(ids.to_pylist(), queue.to_pylist(), first.to_pylist())):
@@ -143,7 +146,7 @@ def pack(
     ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.
 
     ``definition`` is the text of a tokenizers JSON file whose words never reach
-    over a space. Each text is followed by ``end``; a null text counts as empty,
+    over a space or newline, nor from letters to punctuation. Each text is followed by ``end``; a null text counts as empty,
     a null source as a source. Sequences are numbered from 0 and hold exactly
     ``length`` tokens, except the last.
     """
