@@ -46,7 +46,7 @@ def _word_ids(definition: str) -> WordCache:
     def ids(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    return WordCache(ids, ids)
+    return WordCache(ids, ids, entries=200_000)
 
 
 def _tokenized(definition: str, queues: dict[str | None, int], end: int):
