@@ -56,6 +56,7 @@ class BytePairCodec:
             a, b = (vocabulary[bytes(letters[c] for c in x)] for x in (a, b))
             self.rank[a, b] = rank, vocabulary[self.bytes_of[a] + self.bytes_of[b]]
         self.byte_id = [vocabulary[bytes([b])] for b in range(256)]
+        self.halves: dict[int, tuple[int, int, int]] = {}
         self.automaton = SuffixAutomaton(sorted(vocabulary))
         self.ending = self._tokens_by_state(vocabulary)
         self.compatible: dict[tuple[int, int], bool] = {}
@@ -63,13 +64,16 @@ class BytePairCodec:
         self.specials = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
 
     def _tokens_by_state(self, vocabulary: dict[bytes, int]) -> list[tuple[tuple[int, int], ...]]:
-        """For each state, the (length, id) of all tokens that end its substrings, longest first."""
+        """For each state, the (length, id) of all tokens that end its substrings, longest first.
+
+        Also notes the last merge that makes each token.
+        """
         found: list[list[tuple[int, int]]] = [[] for _ in self.automaton.next]
         for token, i in vocabulary.items():
             state = 0
             for byte in token:
                 state = self.automaton.next[state][byte]
-            if self._merged(list(token)) == [i]:
+            if self._merged(token) == i:
                 found[state].append((len(token), i))
         every: list[tuple[tuple[int, int], ...]] = [()] * len(found)
         for state in sorted(range(1, len(found)), key=self.automaton.length.__getitem__):
@@ -77,20 +81,42 @@ class BytePairCodec:
             every[state] = own + every[self.automaton.link[state]] if own else every[self.automaton.link[state]]
         return every
 
-    def _merged(self, text: list[int]) -> list[int]:
-        """Ids of a few bytes, by joining the pair of lowest rank until none is left."""
+    def _merged(self, text: bytes) -> int | None:
+        """The one token that joining pairs by rank makes of the text, or None if more are left."""
         ids = [self.byte_id[b] for b in text]
+        last = None
         while len(ids) > 1:
             found = [(*self.rank[pair], i) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.rank]
             if not found:
-                break
-            _, joined, i = min(found)  # of equal pairs the leftmost
+                return None
+            rank, joined, i = min(found)  # of equal pairs the leftmost
+            last = rank, ids[i], ids[i + 1]
             ids[i : i + 2] = [joined]
-        return ids
+        if last:
+            self.halves[ids[0]] = last
+        return ids[0]
 
     def _fits(self, a: int, b: int) -> bool:
-        """Whether the two tokens stay as they are when their texts are encoded together."""
-        fits = self.compatible[a, b] = self._merged([*self.bytes_of[a], *self.bytes_of[b]]) == [a, b]
+        """Whether the two tokens stay as they are when their texts are encoded together.
+
+        Undoes the merges next to the border, latest first. The tokens would not have
+        come about if what then meets there had a merge that comes before the undone one.
+        """
+        rank, halves, single = self.rank, self.halves, (-1, 0, 0)
+        left, right = a, b
+        fits = (left, right) not in rank
+        while fits:
+            made_left, made_right = halves.get(left, single), halves.get(right, single)
+            if made_left is made_right is single:
+                break
+            if made_left[0] > made_right[0]:
+                left = made_left[2]
+                fits = rank.get((left, right), made_left)[0] >= made_left[0]
+            else:
+                right = made_right[1]
+                # Of equal pairs the leftmost is merged first, here the one over the border.
+                fits = (left, right) not in rank or rank[left, right][0] > made_right[0]
+        self.compatible[a, b] = fits
         return fits
 
     def word_ids(self, word: bytes) -> list[int]:

@@ -12,6 +12,7 @@ token proportions, and only the last one can need padding.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -43,8 +44,12 @@ def _word_ids(definition: str) -> WordCache:
     tokenizer.no_padding()
     tokenizer.no_truncation()
 
+    pieces = tokenizer.model.tokenize
+
     def ids(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if text.isascii() and text.isalpha():  # one word for the model, which lower-casing alone prepares
+            return array("I", [t.id for t in pieces(text.lower())]).tobytes()
+        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     return WordCache(ids, ids, entries=200_000)
 
