@@ -17,9 +17,10 @@ the result names each text's connected component.
    remaining n-grams can't reach the threshold, or once it only leads to sets
    already linked with the current one.
 4. Groups larger than a block are cut into blocks that all contain the group's
-   first set. Sets that don't end up in the group's largest component meet the
-   other blocks in a second step, so every pair is either compared or
-   already connected.
+   first set. Sets that don't end up in the group's largest component are cut
+   into blocks of their own in a second step. Each of these meets every other
+   block in a task of its own, so every pair is either compared or already
+   connected, and no task holds more than two blocks.
 """
 
 from __future__ import annotations
@@ -106,14 +107,16 @@ def _whole_sets(words: int):
 class PrefixTree:
     """Sets as sorted runs of numbers in a tree whose branches share common beginnings.
 
-    ``link`` adds a set and connects it with every stored set that reaches the
-    threshold, either directly or through sets they are both connected with.
+    Sets are known by their places in ``parent``, which names an earlier set that
+    each is already connected with, or itself. ``link`` connects a set with every
+    stored set that reaches the threshold, either directly or through sets they
+    are both connected with.
     """
 
-    def __init__(self, n_grams: int, percent: int):
+    def __init__(self, n_grams: int, percent: int, parent: list[int]):
         self.percent = percent
         self.inside = np.zeros(n_grams, bool)
-        self.parent: list[int] = []
+        self.parent = parent
         self.runs: list[np.ndarray] = [np.zeros(0, np.int64)]
         self.children: list[dict[int, int]] = [{}]
         self.below: list[set[int]] = [set()]
@@ -128,9 +131,8 @@ class PrefixTree:
     def _linked(self, shared: int, size: int, other: int) -> bool:
         return 100 * shared >= self.percent * (size + other - shared)
 
-    def link(self, grams: np.ndarray) -> None:
-        item, size = len(self.parent), len(grams)
-        self.parent.append(item)
+    def link(self, item: int, grams: np.ndarray) -> None:
+        size = len(grams)
         self.inside[grams] = True
         stack = [(0, 0, 0)]
         while stack:
@@ -154,7 +156,6 @@ class PrefixTree:
                 (inside if self.inside[first] else outside).append((child, shared, length))
             stack += outside + inside
         self.inside[grams] = False
-        self._store(item, grams)
 
     def _new(self, run: np.ndarray, children: dict[int, int], below: set[int], end: int) -> int:
         self.runs.append(run)
@@ -163,7 +164,7 @@ class PrefixTree:
         self.ends.append(end)
         return len(self.runs) - 1
 
-    def _store(self, item: int, grams: np.ndarray) -> None:
+    def store(self, item: int, grams: np.ndarray) -> None:
         node = 0
         while True:
             self.below[node].add(item)
@@ -184,15 +185,24 @@ class PrefixTree:
             node, grams = child, grams[same:]
 
 
-def _join_block(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """The name of each set's component among the sets of one block."""
+def _join_block(nodes: np.ndarray, parts: list[int], hosts: list[bool], sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """The name of each set's component among the sets of one block.
+
+    Sets of the same part are connected already. Where some sets are hosts, only
+    pairs of a host and another set are compared.
+    """
     every, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(every), np.int64)
     rank[np.argsort(-count, kind="stable")] = np.arange(len(every))
     ranks = np.split(rank[place], np.cumsum([len(s) for s in sets])[:-1])
-    tree = PrefixTree(len(every), percent)
-    for grams in ranks:
-        tree.link(np.sort(grams))
+    first: dict[int, int] = {}
+    tree = PrefixTree(len(every), percent, [first.setdefault(part, i) for i, part in enumerate(parts)])
+    for i in sorted(range(len(nodes)), key=lambda i: not hosts[i]):
+        grams = np.sort(ranks[i])
+        if not hosts[i]:
+            tree.link(i, grams)
+        if hosts[i] or not any(hosts):
+            tree.store(i, grams)
     return nodes[[tree.root(i) for i in range(len(nodes))]]
 
 
@@ -200,24 +210,25 @@ def _joined_blocks(percent: int):
     """Join the blocks of a partition one after another; its rows are sorted by block."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, np.ndarray] = {}
+        held: dict[int, tuple[int, bool, np.ndarray]] = {}
         block = None
 
         def joined() -> pa.RecordBatch:
             nodes = np.fromiter(held, np.int64, len(held))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(nodes), pa.array(_join_block(nodes, list(held.values()), percent))], ["a", "b"]
-            )
+            parts, hosts, sets = map(list, zip(*held.values()))
+            return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(_join_block(nodes, parts, hosts, sets, percent))], ["a", "b"])
 
         for batch in batches:
-            group, part, node = (batch.column(batch.schema.get_field_index(c)).to_pylist() for c in ("component", "block", "node"))
+            group, number, node, part, host = (
+                batch.column(batch.schema.get_field_index(c)).to_pylist() for c in ("component", "block", "node", "part", "host")
+            )
             grams = batch.column(batch.schema.get_field_index("grams"))
-            for i, at in enumerate(zip(group, part)):
+            for i, at in enumerate(zip(group, number)):
                 if at != block and held:
                     yield joined()
                     held = {}
                 block = at
-                held[node[i]] = grams[i].values.to_numpy().copy()
+                held[node[i]] = part[i], host[i], grams[i].values.to_numpy().copy()
         if held:
             yield joined()
 
@@ -226,10 +237,28 @@ def _joined_blocks(percent: int):
 
 def _join(blocks: DataFrame, percent: int) -> DataFrame:
     """Links found inside each block, as one link from every set to its component's name."""
-    rows = blocks.select("component", "block", "node", "grams").repartition("component", "block").sortWithinPartitions("component", "block")
+    rows = blocks.select("component", "block", "node", "part", "host", "grams").repartition("component", "block").sortWithinPartitions("component", "block")
     return rows.mapInArrow(_joined_blocks(percent), "a bigint, b bigint")
 
 
+def _meetings(parts: DataFrame, block: int) -> DataFrame:
+    """Blocks in which the sets outside the largest part of each group meet all others of the group.
+
+    ``parts`` has the ``component`` and ``part`` of each ``node``. Sets outside come in blocks with the lowest
+    numbers, the largest part in the blocks after them. Each block of the former meets itself and every other one.
+    """
+    counts = parts.groupBy("component", "part").count()
+    main = counts.groupBy("component").agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.max("count").alias("most"), F.sum("count").alias("n"))
+    main = main.filter("n > most").select("component", "main", F.ceil((F.col("n") - F.col("most")) / block).alias("outside"), F.ceil(F.col("most") / block).alias("inside"))
+    is_main, draw = F.col("part") == F.col("main"), F.xxhash64("node")
+    number = F.when(is_main, F.col("outside") + F.pmod(draw, "inside")).otherwise(F.pmod(draw, "outside"))
+    every = F.col("outside") + F.col("inside")
+    met = F.explode(F.sequence(F.lit(0).cast("long"), F.when(is_main, F.col("outside")).otherwise(every) - 1))
+    rows = parts.join(main, "component").select("component", "node", "part", number.alias("number"), every.alias("every"), met.alias("met"))
+    pair = F.least("number", "met") * F.col("every") + F.greatest("number", "met")
+    return rows.select("component", "node", "part", (F.col("number") > F.col("met")).alias("host"), pair.alias("block"))
+
+
 def _groups(grams: DataFrame, sizes: DataFrame, counted: Column, percent: int) -> DataFrame:
     """``node`` and ``component`` of sets that share one of their first n-grams with another set.
 
@@ -277,15 +306,12 @@ def _linked_sets(texts: DataFrame, found: DataFrame, words: int, percent: int, b
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
     is_first = F.col("node") == F.col("component")
-    links = saved(_join(sets.withColumn("block", F.explode(F.when(is_first, all_blocks).otherwise(F.array(own)))), percent), "set-links")
-    if not groups.filter("blocks > 1").isEmpty():
-        large = sets.filter("blocks > 1")
-        part = connected_components(links).withColumnRenamed("component", "part")
-        parts = large.select("node", "component").join(part, "node")
-        main = parts.groupBy("component", "part").count().groupBy("component").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
-        apart = parts.join(main, "component").filter("part <> main").select("node")
-        guests = large.join(apart, "node", "left_semi").withColumn("block", F.explode(all_blocks))
-        again = large.withColumn("block", own).unionByName(guests)
+    blocks = sets.withColumn("block", F.explode(F.when(is_first, all_blocks).otherwise(F.array(own))))
+    links = saved(_join(blocks.withColumns({"part": F.col("node"), "host": F.lit(False)}), percent), "set-links")
+    large = groups.filter("blocks > 1").select("node", "component")
+    if not large.isEmpty():
+        parts = saved(large.join(connected_components(links).withColumnRenamed("component", "part"), "node"), "set-parts")
+        again = sets.select("node", "grams").join(_meetings(parts, block), "node")
         links = links.unionByName(saved(_join(again, percent), "set-links"))
     return connected_components(links)
 
