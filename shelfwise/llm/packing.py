@@ -1,7 +1,9 @@
 """Packing of tokenized texts into training sequences of a controlled mixture.
 
 Every source with a sizeable share of the corpus has a queue; all others share
-one. Sequences are filled by deficit round-robin: each queue gives its share of
+one. There, short pieces of their texts are ordered by their relative position
+in their source, so that each small source gives a piece every few sequences,
+as often as its share asks for. Sequences are filled by deficit round-robin: each queue gives its share of
 every sequence, and what whole tokens leave over is carried to the next. The
 carried amounts have a closed form, floor(tokens so far x share), so any piece
 of any queue can be placed without looking at the others, and tasks need only
@@ -29,8 +31,10 @@ from shelfwise.llm.words import slices
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
-#: A source with at least this part of all text bytes has its own queue.
-OWN_QUEUE = 1 / 256
+#: A source with at least one in so many of all tokens has its own queue.
+QUEUES = 256
+#: Tokens of the shared queue that are put in order at a time.
+SHARED_TOKENS = 1 << 20
 #: Texts that are cut at a time.
 CUT_ROWS = 256
 
@@ -54,28 +58,26 @@ def _word_ids(definition: str) -> WordCache:
     return WordCache(ids, ids, entries=200_000)
 
 
-def _tokenized(definition: str, queues: dict[str | None, int], end: int):
-    """Token ids of each text with the end token, and how many tokens of its queue the task gave before."""
+def _tokenized(definition: str, end: int):
+    """Token ids of each text with the end token, and how many tokens of its source the task gave before."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = _word_ids(definition)
         last = np.array([end], "<u4").tobytes()
-        given = [0] * (len(queues) + 1)
+        given: dict[str | None, int] = {}
         part = TaskContext.get().partitionId()
         for batch in slices(batches, "text"):
-            texts, sources = (batch.column(batch.schema.get_field_index(c)) for c in ("text", "source"))
-            ids, queue, before = [], [], []
+            key, texts, sources = (batch.column(batch.schema.get_field_index(c)) for c in ("key", "text", "source"))
+            ids, size, before = [], [], []
             for text, source in zip(texts, sources.to_pylist()):
                 cache.trim()
-                own = queues.get(source, 0)
                 ids.append(b"".join(map(cache.__getitem__, filter(None, (text.as_py() or "").replace("\n", " ").split(" ")))) + last)
-                queue.append(own)
-                before.append(given[own])
-                given[own] += len(ids[-1]) // 4
+                size.append(len(ids[-1]) // 4)
+                before.append(given.get(source, 0))
+                given[source] = before[-1] + size[-1]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(batch.schema.get_field_index("key")), pa.array(ids, pa.binary()), pa.array(queue, pa.int32()),
-                 pa.array([part] * len(ids), pa.int32()), pa.array(before, pa.int64())],
-                ["key", "ids", "queue", "part", "before"],
+                [key, pa.array(ids, pa.binary()), sources, pa.array([part] * len(ids), pa.int32()), pa.array(size, pa.int64()), pa.array(before, pa.int64())],
+                ["key", "ids", "source", "part", "size", "before"],
             )
 
     return rows
@@ -83,7 +85,10 @@ def _tokenized(definition: str, queues: dict[str | None, int], end: int):
 
 @dataclass
 class Mixture:
-    """Places of queue tokens in sequences that all have the same token proportions."""
+    """Places of queue tokens in sequences that all have the same token proportions.
+
+    The first queue may be of any size; the others have a token for every sequence.
+    """
 
     totals: list[int]
     length: int = SEQUENCE_TOKENS
@@ -99,34 +104,33 @@ class Mixture:
 
     def pieces(self, queue: int, start: int, stop: int) -> Iterator[tuple[int, int, int, int]]:
         """Cut queue tokens start..stop: (first token, end, sequence, place in the sequence) of each piece."""
-        sequence = start * self.upto[-1] // (self.totals[queue] * self.length)
 
         def own(number: int) -> int:
             """Tokens of this queue in all sequences before the numbered one."""
             return self._given(number, queue + 1) - self._given(number, queue)
 
-        while own(sequence) > start:
-            sequence -= 1
         while start < stop:
-            while own(sequence + 1) <= start:
-                sequence += 1
+            # The last sequence that can hold the token; rounding may have put it into the one before.
+            sequence = ((start + 1) * self.upto[-1] - 1) // (self.totals[queue] * self.length)
+            while (begin := own(sequence)) > start:
+                sequence -= 1
             end = min(stop, own(sequence + 1))
             lower = self._given(sequence + 1, queue) - self._given(sequence, queue)
-            yield start, end, sequence, lower + start - own(sequence)
+            yield start, end, sequence, lower + start - begin
             start = end
 
 
 def _cut(mixture: Mixture):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(at, CUT_ROWS) for whole in batches for at in range(0, whole.num_rows, CUT_ROWS)):
-            ids, queue, first = (batch.column(batch.schema.get_field_index(c)) for c in ("ids", "queue", "first"))
+            ids, *places = (batch.column(batch.schema.get_field_index(c)).to_pylist() for c in ("ids", "queue", "first", "skipped", "size"))
             row, start, cut, total, sequence, offset = [], [], [], [], [], []
-            for i, (text, own, at) in enumerate(zip(ids.to_pylist(), queue.to_pylist(), first.to_pylist())):
+            for i, (text, own, at, skipped, size) in enumerate(zip(ids, *places)):
                 for a, b, number, place in mixture.pieces(own, at, at + len(text) // 4):
                     row.append(i)
-                    start.append(a - at)
+                    start.append(skipped + a - at)
                     cut.append(text[4 * (a - at) : 4 * (b - at)])
-                    total.append(len(text) // 4)
+                    total.append(size)
                     sequence.append(number)
                     offset.append(place)
             keys = batch.column(batch.schema.get_field_index("key")).take(pa.array(row, pa.int64()))
@@ -136,12 +140,33 @@ def _cut(mixture: Mixture):
     return rows
 
 
-def _queues(docs: DataFrame) -> dict[str | None, int]:
-    """Numbers from 1 for sources with a queue of their own; there are at most 1 / OWN_QUEUE."""
-    sizes = docs.groupBy("source").agg(F.sum(F.octet_length(F.coalesce("text", F.lit(""))) + 1).alias("size"))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    large = sizes.filter(F.col("size") >= total * OWN_QUEUE).collect()
-    return {source: i for i, source in enumerate(sorted((r["source"] for r in large), key=lambda s: (s is not None, s)), 1)}
+def _shared_queue(tokens: DataFrame, piece: int, total: int) -> DataFrame:
+    """Pieces of all texts in ``tokens`` with their places in a queue that mixes their sources evenly.
+
+    ``tokens`` has the place of each text in its source as ``at``, and the source's size as ``of``.
+    """
+    ranges = total // SHARED_TOKENS + 1
+    skipped = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(piece).cast("long")))
+    length = F.least(F.lit(piece), F.col("size") - F.col("skipped"))
+    # Each source starts at a point of its own, or those with one piece would all come first.
+    phase = F.pmod(F.xxhash64("source"), F.lit(1 << 30)) / (1 << 30)
+    order = (F.col("at") + F.col("skipped") + phase * F.col("length")) / F.col("of")
+
+    def ordered(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("length", length).withColumn("order", order)
+        return rows.withColumn("range", F.least(F.floor(F.col("order") * ranges), F.lit(ranges - 1)))
+
+    sizes = ordered(tokens.select("source", "size", "at", "of", skipped.alias("skipped"))).groupBy("range").agg(F.sum("length").alias("n"))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    begins = sizes.select("range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("begin"))
+    cut = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(piece).cast("long")),
+        lambda x: F.struct(x.alias("skipped"), F.substring("ids", (4 * x + 1).cast("int"), F.lit(4 * piece)).alias("ids")),
+    )
+    pieces = ordered(tokens.select("key", "source", "size", "at", "of", F.explode(cut).alias("piece")).select("key", "source", "size", "at", "of", "piece.*"))
+    before = Window.partitionBy("range").orderBy("order", "source", "at", "skipped").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("before", F.coalesce(F.sum("length").over(before), F.lit(0))).join(begins, "range")
+    return pieces.select("key", "ids", F.lit(0).alias("queue"), (F.col("begin") + F.col("before")).alias("first"), "skipped", "size")
 
 
 def pack(
@@ -157,23 +182,26 @@ def pack(
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(source).cast("string").alias("source"))
     kind = rows.schema["key"].dataType.simpleString()
-    queues = _queues(rows)
     tokens = saved(
-        rows.mapInArrow(_tokenized(definition, queues, end), f"key {kind}, ids binary, queue int, part int, before bigint"), "tokens"
+        rows.mapInArrow(_tokenized(definition, end), f"key {kind}, ids binary, source string, part int, size bigint, before bigint"), "tokens"
     )
-    parts = tokens.groupBy("queue", "part").agg(F.sum(F.octet_length("ids") / 4).cast("long").alias("tokens"))
-    totals = dict(parts.groupBy("queue").agg(F.sum("tokens")).collect())
-    # A queue that can't give a token to every sequence continues the largest one.
-    whole = sum(totals.values())
-    largest = max(totals, key=totals.get, default=0)
-    joined = {q: q if n * length >= whole else largest for q, n in totals.items()}
-    order = sorted(set(joined.values()))
-    mixture = Mixture([sum(n for q, n in totals.items() if joined[q] == own) for own in order], length)
+    parts = tokens.groupBy("source", "part").agg(F.sum("size").alias("tokens"))
+    by_source = Window.partitionBy("source")
+    begin = F.coalesce(F.sum("tokens").over(by_source.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = saved(parts.select(F.col("source").alias("from"), F.col("part").alias("task"), begin.alias("begin"), F.sum("tokens").over(by_source).alias("of")), "source-parts")
+    whole = tokens.agg(F.sum("size")).first()[0] or 0
+    # A queue of its own needs a token for every sequence.
+    is_large = F.col("of") * min(QUEUES, length) >= whole
+    large = sorted(parts.filter(is_large).select("from", "of").distinct().collect(), key=lambda r: (r["from"] is not None, r["from"]))
+    shared = whole - sum(r["of"] for r in large)
+    mixture = Mixture([shared, *(r["of"] for r in large)], length)
     number = F.lit(0)
-    for q, own in joined.items():
-        number = F.when(F.col("queue") == q, order.index(own)).otherwise(number)
-    earlier = Window.partitionBy("own").orderBy("queue", "part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.withColumn("own", number).withColumn("begin", F.coalesce(F.sum("tokens").over(earlier), F.lit(0))).drop("tokens")
-    placed = tokens.join(starts, ["queue", "part"]).select("key", "ids", F.col("own").alias("queue"), (F.col("begin") + F.col("before")).alias("first"))
+    for i, r in enumerate(large, 1):
+        number = F.when(F.col("source").eqNullSafe(F.lit(r["from"])), i).otherwise(number)
+    texts = tokens.join(parts, F.col("source").eqNullSafe(F.col("from")) & (F.col("part") == F.col("task")))
+    texts = texts.withColumn("at", F.col("begin") + F.col("before"))
+    placed = texts.filter(is_large).select("key", "ids", number.alias("queue"), F.col("at").alias("first"), F.lit(0).cast("long").alias("skipped"), "size")
+    if shared:
+        placed = placed.unionByName(_shared_queue(texts.filter(~is_large), max(1, length // QUEUES), shared))
     pieces = placed.mapInArrow(_cut(mixture), f"key {kind}, ids binary, start bigint, doc_tokens bigint, sequence_id bigint, offset bigint")
     return pieces.withColumnRenamed("key", key)
