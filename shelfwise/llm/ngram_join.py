@@ -316,6 +316,18 @@ def _linked_sets(texts: DataFrame, found: DataFrame, words: int, percent: int, b
     return connected_components(links)
 
 
+def _grouped(docs: DataFrame, text: str, key: str, words: int, percent: int, block: int) -> DataFrame:
+    """``key``, ``node`` (hash of its set), ``n_shingles`` and ``component_id`` of each row."""
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    found = saved(texts.select("key", _set_column(words)("text").alias("s")).select("key", "s.*"), "text-sets")
+    components = _linked_sets(texts.filter("text is not null"), found, words, percent, block)
+    rows = found.select("key", "node", F.col("size").alias("n_shingles"))
+    alone = rows.filter("n_shingles = 0").withColumn("component_id", F.col("key"))
+    rows = rows.filter("n_shingles > 0").join(components, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    smallest = rows.groupBy("group").agg(F.min("key").alias("component_id"))
+    return rows.join(smallest, "group").select("key", "node", "n_shingles", "component_id").unionByName(alone)
+
+
 def near_duplicate_groups(
     docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = WORDS, percent: int = PERCENT, block: int = BLOCK_SETS
 ) -> DataFrame:
@@ -326,14 +338,7 @@ def near_duplicate_groups(
     sequence as its one n-gram. A null text or one without words links with
     nothing and is its own component.
     """
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    found = saved(texts.select("key", _set_column(words)("text").alias("s")).select("key", "s.*"), "text-sets")
-    components = _linked_sets(texts.filter("text is not null"), found, words, percent, block)
-    rows = found.select("key", "node", F.col("size").alias("n_shingles"))
-    alone = rows.filter("n_shingles = 0").select("key", "n_shingles", F.col("key").alias("component_id"))
-    rows = rows.filter("n_shingles > 0").join(components, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    smallest = rows.groupBy("group").agg(F.min("key").alias("component_id"))
-    return rows.join(smallest, "group").select("key", "n_shingles", "component_id").unionByName(alone).withColumnRenamed("key", key)
+    return _grouped(docs, text, key, words, percent, block).select(F.col("key").alias(key), "n_shingles", "component_id")
 
 
 def drop_near_duplicates(
@@ -341,8 +346,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one row left of each linked group, the one with the smallest id, all columns as they were.
 
-    Rows without words all stay.
+    Rows without words all stay. Where an id repeats, each of its rows is judged by its own text.
     """
-    groups = saved(near_duplicate_groups(docs, text, key, words, percent, block), "near-duplicates")
-    gone = groups.filter(~F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key)).distinct()
-    return docs.join(gone, key, "left_anti")
+    groups = saved(_grouped(docs, text, key, words, percent, block), "near-duplicates")
+    goes = ~F.col("key").eqNullSafe(F.col("component_id"))
+    gone = groups.filter(goes).select(F.col("key").alias("__key"), F.col("node").alias("__gone")).distinct()
+    kept = docs.join(gone, F.col(key) == F.col("__key"), "left_anti")
+    mixed = saved(groups.groupBy(F.col("key").alias("__key")).agg(F.bool_or(goes).alias("some"), F.bool_and(goes).alias("all")).filter("some and not all"), "mixed-ids")
+    if mixed.isEmpty():
+        return kept
+    others = docs.join(mixed, F.col(key) == F.col("__key"), "left_semi").withColumn("__node", _set_column(words)(text)["node"])
+    others = others.join(gone, (F.col(key) == F.col("__key")) & (F.col("__node") == F.col("__gone")), "left_anti")
+    return kept.unionByName(others.drop("__node"))
