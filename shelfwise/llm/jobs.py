@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, exact_copies, fingerprints, language, ngram_join, packing, quality, repeated_passages, secret_scan, sharding
+from shelfwise.llm import best_fit, bpe, exact_copies, fingerprints, language, ngram_join, packing, quality, repeated_passages, secret_scan, sharding
 
 SHARDS = 8
 LEAST_QUALITY = 0.3
@@ -89,6 +89,14 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def whole_packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pieces of all documents in as few sequences of 1,024 tokens as possible; only longer documents are cut."""
+    pieces = best_fit.pack_whole_texts(documents(spark, source_dir), tokenizer_definition("byte_bpe_50k.json"))
+    return pieces.select(
+        "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Byte-level BPE ids of every text and the text decoded from them, as digests."""
     docs = documents(spark, source_dir).select("doc_id", "text")
