@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfwise.llm import best_fit
@@ -24,9 +25,10 @@ def test_ids_are_those_of_the_tokenizer(definition):
 
     encoder, tokenizer = best_fit.ByteLevelIds(definition), Tokenizer.from_str(definition)
     draw = random.Random(13)
-    parts = ["a", "the", "ing", " ", "  ", "\n", "\t", "é", "İ", "語", "😀", "1", "!", "'s", "\x1c", "\x85", "\xa0", "​", "<|endoftext|>", ".", "́"]
-    for text in ["".join(draw.choices(parts, k=draw.randint(0, 25))) for _ in range(3000)] + ["a" * 5000, " " * 500, "x\n\n y "]:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    parts = ["a", "the", "ing", " ", "  ", "\n", "\t", "é", "İ", "語", "😀", "1", "!", "'s", "\x0b", "\r", "\x1c", "\x1d", "\x85", "\xa0", "\u3000", "​", "<|endoftext|>", ".", "́"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 25))) for _ in range(20_000)] + ["a" * 5000, " " * 500, "x\n\n y ", None]
+    for text, ids in zip(texts, encoder.encode(pa.array(texts)).to_pylist()):
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, best_fit.END_TOKEN]
 
 
 def _least_sequences(sizes, length):
@@ -77,7 +79,7 @@ def test_packing(spark, definition):
         ids = np.frombuffer(b"".join(x for *_, x in parts), "<u4").tolist()
         assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, best_fit.END_TOKEN]
         assert [p for p, *_ in parts] == list(range(-(-len(ids) // 32)))
-        assert [s for _, s, _ in parts] == [0, *(len(ids) % 32 + 32 * k - 32 * (len(ids) % 32 == 0) for k in range(1, len(parts)))]
+        assert [s for _, s, _ in parts] == [0, *range(len(ids) % 32 or 32, len(ids), 32)]
     for parts in sequences.values():
         place = 0
         for offset, size in sorted(parts):
