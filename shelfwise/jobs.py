@@ -22,7 +22,10 @@ from shelfwise.functions.dates import as_date
 from shelfwise.operators import conform as conform_ops
 from shelfwise.operators import projection
 from shelfwise.operators.joins import join_product_lookup as join_products
-from shelfwise.plans import loads, product_history, products as product_plans, reports, sales, stores as store_plans
+from shelfwise.plans import (
+    deliveries, growth, loads, product_as_of, product_history, products as product_plans, reports, sales, sales_cube as cube,
+    stores as store_plans,
+)
 from shelfwise.plans.oracle_sql import (
     LATEST_DUMP as LATEST_DUMP_SQL, SALES_CTE, backfill_sql, conformed_facts_sql, product_transactions_sql, upc_sql, week_sql,
 )
@@ -253,6 +256,31 @@ def product_lookup_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return product_history.product_lookup_history(_products(spark, source_dir))
 
 
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by month, store segment and product category with all subtotals, and stores and products counted exactly."""
+    return cube.sales_cube(_movement(spark, source_dir), _products(spark, source_dir), _stores(spark, source_dir), LATEST_DUMP)
+
+
+def store_delivery_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unbroken runs of weeks for which a store delivered no sales."""
+    return deliveries.store_delivery_gaps(_movement(spark, source_dir))
+
+
+def comparable_store_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per week, growth of spend over a year in the stores that sold in both years."""
+    return growth.comparable_store_growth(_movement(spark, source_dir))
+
+
+def spend_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's change in spend from 2010 to 2011 by new and lost products, volume, mix and price."""
+    return growth.spend_change_drivers(_movement(spark, source_dir), _products(spark, source_dir), 2011, LATEST_DUMP)
+
+
+def category_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly price index per product category on like-for-like products."""
+    return growth.category_price_index(_movement(spark, source_dir), _products(spark, source_dir), LATEST_DUMP)
+
+
 def sales_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the distinct sales once, partitioned by week, for the analyses to share."""
     env = Environment(spark, "sales_snapshot")
@@ -448,11 +476,30 @@ def product_transactions_replace_week(spark: SparkSession, source_dir: str) -> D
     return table
 
 
-def _backfilled_transactions(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
+def _backfilled(spark: SparkSession, source_dir: str, job: str) -> Environment:
     env = Environment(spark, job)
     loads.movement_backfill(spark, _movement(spark, source_dir), env.warehouse, BACKFILL_START, BACKFILL_END)
     _refresh_products(spark, source_dir, env)
-    return loads.product_transactions_backfill(env.warehouse)
+    loads.product_transactions_backfill(env.warehouse)
+    return env
+
+
+def _backfilled_transactions(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
+    return _backfilled(spark, source_dir, job).warehouse.table(loads.PRODUCT_TRANSACTIONS_TABLE)
+
+
+def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per week, every delivered sales row accounted for from delivery to the product transactions table."""
+    env = _backfilled(spark, source_dir, "load_reconciliation")
+    return deliveries.load_reconciliation(_movement(spark, source_dir), env.warehouse)
+
+
+def lookup_as_of_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backfilled facts joined to the product lookup as it was at their week's end, from the stored history of older dumps."""
+    env = Environment(spark, "lookup_as_of_week")
+    facts = loads.movement_backfill(spark, _movement(spark, source_dir), env.warehouse, BACKFILL_START, BACKFILL_END)
+    versions = product_as_of.store_product_versions(env.warehouse, read_table(spark, source_dir, "product_archive"))
+    return product_as_of.lookup_as_of_week(facts, versions, loads.week_range(BACKFILL_START, BACKFILL_END))
 
 
 def product_transactions_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -647,3 +694,6 @@ SELECT week_end_date, store_num, upc_n AS upc, units, visits, hhs, spend, price,
        display, tpr_only, extra_1, extra_2, week
 FROM sales
 """
+
+LOAD_RECONCILIATION_SQL = deliveries.load_reconciliation_sql(BACKFILL_START, BACKFILL_END)
+LOOKUP_AS_OF_WEEK_SQL = product_as_of.lookup_as_of_week_sql(BACKFILL_START, BACKFILL_END)

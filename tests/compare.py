@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["movement", "products", "stores", "report_fetches"]
+TABLES = ["movement", "products", "product_archive", "stores", "report_fetches"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
