@@ -23,13 +23,14 @@ from shelfwise.operators import conform as conform_ops
 from shelfwise.operators import projection
 from shelfwise.operators.joins import join_product_lookup as join_products
 from shelfwise.plans import (
-    deliveries, growth, loads, product_as_of, product_history, products as product_plans, reports, sales, sales_cube as cube,
+    deliveries, forecast, growth, loads, product_as_of, product_history, products as product_plans, reports, sales, sales_cube as cube,
     stores as store_plans,
 )
 from shelfwise.plans.oracle_sql import (
     LATEST_DUMP as LATEST_DUMP_SQL, SALES_CTE, backfill_sql, conformed_facts_sql, product_transactions_sql, upc_sql, week_sql,
 )
-from shelfwise.schemas import EXPORT_COLUMNS, PRODUCT_DUMP_COLUMNS
+from shelfwise.schemas import EXPORT_COLUMNS, PRODUCT_DUMP_COLUMNS, PRODUCT_TRANSACTIONS
+from shelfwise.sinks.run_log import RunLog
 from shelfwise.sinks.warehouse import Warehouse
 from shelfwise.sinks.zones import LANDING, Zones
 from shelfwise.sources.dumps import export_lines, write_dump
@@ -42,6 +43,10 @@ LATEST_DUMP = "2012-01-05 07:00:00"
 BACKFILL_START, BACKFILL_END = "2009-01-07", "2012-01-04"
 # The sample run: loads the week ending Wednesday 2010-06-09.
 RUN_DATE = "2010-06-10"
+# First and last sales week of each yearly append.
+YEARS_OF_WEEKS = [("2009-01-07", "2009-12-30"), ("2010-01-06", "2010-12-29"), ("2011-01-05", "2012-01-04")]
+# The first week of the quarter that is forecast.
+FORECAST_START = "2011-10-12"
 NEXT_RUN_DATE = "2010-06-17"
 REPORT_RUN_DATE = "2021-08-15"
 
@@ -281,6 +286,12 @@ def category_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
     return growth.category_price_index(_movement(spark, source_dir), _products(spark, source_dir), LATEST_DUMP)
 
 
+def weekly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units expected of every sale from 2011-10-12 to 2012-01-04, learned from the weeks before."""
+    env = Environment(spark, "weekly_demand_forecast")
+    return forecast.weekly_demand_forecast(_movement(spark, source_dir), env.root, FORECAST_START)
+
+
 def sales_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the distinct sales once, partitioned by week, for the analyses to share."""
     env = Environment(spark, "sales_snapshot")
@@ -507,6 +518,22 @@ def product_transactions_backfill(spark: SparkSession, source_dir: str) -> DataF
     return _backfilled_transactions(spark, source_dir, "product_transactions_backfill")
 
 
+def append_once(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append product transactions year by year; the second year breaks off before it is recorded and is
+    repeated a week later, and the first year is asked for again at the end."""
+    env = Environment(spark, "append_once")
+    _refresh_products(spark, source_dir, env)
+    wh, m = env.warehouse, _movement(spark, source_dir)
+    runs = RunLog(wh, loads.PRODUCT_TRANSACTIONS_TABLE, PRODUCT_TRANSACTIONS, loads.PARTITION)
+    first, second, third = (loads.week_range(*span) for span in YEARS_OF_WEEKS)
+    loads.append_transactions_once(runs, wh, m, "2009", first, "2010-01-07")
+    runs.write("2010", loads.transactions_of_weeks(wh, m, second, "2011-01-06"))  # never recorded
+    loads.append_transactions_once(runs, wh, m, "2010", second, "2011-01-13")
+    loads.append_transactions_once(runs, wh, m, "2011", third, "2012-01-12")
+    loads.append_transactions_once(runs, wh, m, "2009", first, "2012-01-19")
+    return runs.rows()
+
+
 def product_transactions_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per week and product description: rows, units, visits and price range."""
     return loads.product_transactions_summary(
@@ -697,3 +724,8 @@ FROM sales
 
 LOAD_RECONCILIATION_SQL = deliveries.load_reconciliation_sql(BACKFILL_START, BACKFILL_END)
 LOOKUP_AS_OF_WEEK_SQL = product_as_of.lookup_as_of_week_sql(BACKFILL_START, BACKFILL_END)
+
+APPEND_ONCE_SQL = " UNION ALL ".join(
+    "(" + product_transactions_sql(backfill_sql(*span) + f" AND m.received_at < TIMESTAMPTZ '{moment} 00:00:00+00'") + ")"
+    for span, moment in zip(YEARS_OF_WEEKS, ["2010-01-07", "2011-01-13", "2012-01-12"])
+)

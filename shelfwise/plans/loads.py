@@ -27,6 +27,7 @@ from shelfwise.schemas import (
     DIM_PRODUCT_LOOKUP, DIM_STORE_LOOKUP, EXPORT_COLUMNS, FACT_TRANSACTIONS, PRODUCT_DUMP_COLUMNS,
     PRODUCT_TRANSACTIONS, REPORT_TABLE, STORE_DUMP_TYPES,
 )
+from shelfwise.sinks.run_log import RunLog
 from shelfwise.sinks.warehouse import Warehouse
 from shelfwise.sinks.zones import CLEANED, LANDING, Zones
 from shelfwise.sources.dumps import parse_dump_lines, read_dump
@@ -333,6 +334,23 @@ def product_transactions_backfill(wh: Warehouse) -> DataFrame:
     return wh.table(PRODUCT_TRANSACTIONS_TABLE)
 
 
+def append_transactions_once(runs: RunLog, wh: Warehouse, movement: DataFrame, run: str, weeks: list[dt.date],
+                             moment: str | dt.date) -> bool:
+    """Append the product transactions of ``weeks`` unless ``run`` has finished before.
+
+    Takes the sales rows received before ``moment`` (a day's start) and the current
+    product lookup. Returns whether anything was done.
+    """
+    return runs.append_once(run, lambda: transactions_of_weeks(wh, movement, weeks, moment))
+
+
+def transactions_of_weeks(wh: Warehouse, movement: DataFrame, weeks: list[dt.date], moment: str | dt.date) -> DataFrame:
+    """Product transactions of ``weeks`` from the sales rows received before ``moment``."""
+    received = movement.where(F.col("received_at") < F.to_timestamp(F.lit(as_date(moment))))
+    facts = conform_facts(label_weeks(movement.sparkSession, received, weeks), keep=["execution_date"])
+    return product_transaction_rows(facts, wh.table(PRODUCT_DIM))
+
+
 def product_transactions_summary(transactions: DataFrame) -> DataFrame:
     """Per week and product description: rows, units, visits, price range."""
     return transactions.groupBy("execution_date", "product_description").agg(

@@ -11,7 +11,8 @@ Loads bind columns by position, as the text table loads they replace did:
 * :meth:`Warehouse.overwrite_partitions` replaces exactly the partitions a
   batch covers (dynamic overwrite, session setting set and restored).
 * :meth:`Warehouse.append_inferred` appends a frame whose types were
-  inferred, creating the table from it when missing.
+  inferred, creating the table from it when missing and widening its column
+  types where they would change a value.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NullType
 
 from shelfwise.functions.dates import as_date
+from shelfwise.operators.types import common_type
 from shelfwise.schemas import ddl
 from shelfwise.workspace import new_name
 
@@ -57,7 +60,8 @@ class Warehouse:
         return self.spark.table(self.name(table))
 
     @contextmanager
-    def _view(self, df: DataFrame):
+    def view_of(self, df: DataFrame):
+        """Name of a temporary view of ``df``, gone when the block ends."""
         view = new_name("batch")
         df.createOrReplaceTempView(view)
         try:
@@ -70,14 +74,14 @@ class Warehouse:
 
     def overwrite_table(self, table: str, df: DataFrame) -> None:
         """Replace all rows of an unpartitioned table (columns by position)."""
-        with self._view(df.hint("rebalance")) as v:
+        with self.view_of(df.hint("rebalance")) as v:
             self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} SELECT {self._select_list(df)} FROM {v}")
 
     def overwrite_partition(self, table: str, df: DataFrame, value: str | dt.date,
                             column: str = "execution_date") -> None:
         """Replace partition ``column = value`` with ``df`` (data columns only)."""
         d = as_date(value).isoformat()
-        with self._view(df.hint("rebalance")) as v:
+        with self.view_of(df.hint("rebalance")) as v:
             self.spark.sql(
                 f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (`{column}` = DATE'{d}') "
                 f"SELECT {self._select_list(df)} FROM {v}"
@@ -158,23 +162,44 @@ class Warehouse:
         if missing:
             raise PartitionNotReady(f"{self.database}.{table} lacks partitions {missing}")
 
-    def append_inferred(self, table: str, df: DataFrame) -> None:
+    def append_inferred(self, table: str, df: DataFrame, add_columns: bool = False) -> None:
         """Append ``df`` by column name; create the table from it when missing.
 
-        When the table exists, each column is cast to the table's type; a
-        column the table lacks is an error.
+        Where a column's type does not hold the new values unchanged, the table is
+        widened first. A column the table lacks is an error, or with ``add_columns`` is
+        added, null in earlier rows.
         """
+        # A column without any value has no type yet; text holds whatever may come.
+        plain = df.select(*[F.col(f"`{f.name}`").cast("string" if isinstance(f.dataType, NullType) else f.dataType).alias(f.name) for f in df.schema])
         if not self.exists(table):
-            df.write.format("parquet").saveAsTable(f"{self.database}.{table}")
+            plain.write.format("parquet").saveAsTable(f"{self.database}.{table}")
             return
         target = self.table(table).schema
-        extra = [c for c in df.columns if c not in target.fieldNames()]
+        extra = [f for f in plain.schema if f.name not in target.fieldNames()]
+        if extra and not add_columns:
+            raise ValueError(f"columns not in {table}: {[f.name for f in extra]}")
+        new = {f.name: f.dataType for f in df.schema}
+        self._widen(table, {f.name: common_type(f.dataType, new.get(f.name, f.dataType)) for f in target})
         if extra:
-            raise ValueError(f"columns not in {table}: {extra}")
-        aligned = df.select(
-            *[
-                (F.col(f"`{f.name}`").cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-                for f in target.fields
-            ]
-        )
-        aligned.write.insertInto(f"{self.database}.{table}")
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({ddl([(f.name, f.dataType.simpleString()) for f in extra])})")
+        aligned = [
+            (F.col(f"`{f.name}`") if f.name in new else F.lit(None)).cast(f.dataType).alias(f.name) for f in self.table(table).schema
+        ]
+        df.select(*aligned).write.insertInto(f"{self.database}.{table}")
+
+    def _widen(self, table: str, types: dict[str, DataType]) -> None:
+        """Give the table's columns these types, which hold all its values.
+
+        Its rows are written anew under another name, which then takes the table's
+        place; the earlier version stays as ``<table>_before_<id>``, so that nothing is lost
+        if this breaks off.
+        """
+        rows = self.table(table)
+        if all(types[f.name] == f.dataType for f in rows.schema):
+            return
+        wide, earlier = new_name(f"{table}_wide"), new_name(f"{table}_before")
+        parts = [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}") if c.isPartition]
+        cast = rows.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in types.items()])
+        cast.write.format("parquet").partitionBy(*parts).saveAsTable(f"{self.database}.{wide}")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(earlier)}")
+        self.spark.sql(f"ALTER TABLE {self.name(wide)} RENAME TO {self.name(table)}")
