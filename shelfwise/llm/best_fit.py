@@ -10,9 +10,6 @@ finds its place in the plan by its number among the texts of its size.
 
 from __future__ import annotations
 
-import os
-import re
-from array import array
 from bisect import insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -26,83 +23,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.storage import saved
+from shelfwise.llm.token_ids import ByteLevelIds
 from shelfwise.llm.words import slices
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 #: Texts that are cut at a time.
 CUT_ROWS = 256
-#: Different words that a task remembers.
-WORDS = 400_000
 #: Sequences with one full piece are numbered by task and place, above all planned ones.
 TASK_SEQUENCES = 1 << 32
 
 #: Bytes of text that are tokenized at a time.
 SLICE_BYTES = 1 << 22
-#: Marks of the start of a text, its end, and punctuation that follows a letter.
-FIRST, LAST, INNER = "\x1d", "\x1e", "\x1f"
-#: A mark between a word and white space, which is a token of its own.
-_PUNCTUATED = r"(\pL)([.,;:!?])([ \n])"
-#: White space of Unicode, and separators that are none but could be taken for the marks.
-_SPACE = r"[\s\v\x{85}\p{Z}]"
-
-
-class ByteLevelIds:
-    """Token ids of texts under a byte-level BPE tokenizer, each followed by ``end``.
-
-    ``definition`` is the text of a tokenizers JSON file without normalisation. No
-    token of such a tokenizer reaches over a space or newline from the word before, so
-    each different word is tokenized once. Only where three white spaces meet, or two
-    at the end of a text, do they belong together; such texts are tokenized whole.
-    """
-
-    def __init__(self, definition: str, end: int = END_TOKEN):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        self.end = np.array([end], "<u4").tobytes()
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.joined = "|".join([_SPACE + "{3}", _SPACE + r"{2}\z", r"[\x1c-\x1f]", *special])
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        self.letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
-        self.space, self.model = chr(self.letters[32]), self.tokenizer.model
-        self.words: dict[str, bytes] = {}
-
-    def _whole(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _word(self, word: str) -> bytes:
-        """Ids of a word that follows a space, of one with its newline, or of a marked one."""
-        if word.isalpha():  # one word for the model
-            letters = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-            return array("I", [t.id for t in self.model.tokenize(self.space + letters)]).tobytes()
-        if word[:1] in (FIRST, INNER):
-            return self._whole(word[1:])
-        return self.end if word == LAST else self._whole(word if word[:1] == "\n" else " " + word)
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """Ids of each text as little-endian 32-bit numbers; a null text counts as empty."""
-        texts = texts.cast(pa.large_string()).fill_null("")
-        is_joined = pc.match_substring_regex(texts, self.joined)
-        first, last, nothing = (pa.scalar(t, pa.large_string()) for t in (FIRST, " " + LAST, ""))
-        marked = pc.binary_join_element_wise(first, pc.if_else(is_joined, nothing, texts), last, nothing)
-        marked = pc.replace_substring_regex(marked, _PUNCTUATED, rf"\1 {INNER}\2\3")
-        words = pc.split_pattern(pc.replace_substring(marked, "\n", " \n"), " ")
-        coded = words.flatten().dictionary_encode()
-        different = coded.dictionary.to_pylist()
-        if len(self.words) > WORDS:
-            self.words.clear()
-        known = self.words
-        known.update({word: self._word(word) for word in different if word not in known})
-        ids = pa.array([known[w] for w in different], pa.large_binary()).take(coded.indices)
-        # All words lie one after another; a text's ids end where its last word's do.
-        ends = np.frombuffer(ids.buffers()[1], np.int64)[np.asarray(words.offsets)]
-        ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), ids.buffers()[2]])
-        whole = [self._whole(t) + self.end for t in texts.filter(is_joined).to_pylist()]
-        return pc.replace_with_mask(ids, is_joined, pa.array(whole, pa.large_binary())) if whole else ids
 
 
 @lru_cache(maxsize=1)
@@ -132,6 +64,7 @@ def _tokenized(definition: str, end: int, length: int):
             ]
             full += int(fulls[-1])
             yield pa.RecordBatch.from_arrays(columns, ["key", "ids", "part", "short", "number", "first_full"])
+        encoder.words.clear()  # the process stays for other work
 
     return rows
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,3 +35,14 @@ def filter_words(keys: DataFrame, key: str, bits: int, least: int) -> Broadcast:
 def found(filled: np.ndarray, bit: np.ndarray) -> np.ndarray:
     """Whether each of the bits is set."""
     return (filled[bit >> 6] >> (bit & 63)) & 1 == 1
+
+
+def may_hold(filled: Broadcast, key: Column, bits: int) -> Column:
+    """Whether the filter has the key; now and then true for one it has not."""
+
+    @F.arrow_udf("boolean")
+    def held(one: pa.Array, two: pa.Array) -> pa.Array:
+        return pa.array(found(filled.value, one.to_numpy()) & found(filled.value, two.to_numpy()))
+
+    at = positions(key, bits)
+    return held(at[0], at[1])

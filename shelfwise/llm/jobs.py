@@ -32,7 +32,7 @@ def tokenizer_definition(name: str) -> str:
 def with_labels(docs: DataFrame, source_dir: str) -> DataFrame:
     """Those of ``docs`` that have a quality label outside fold 0 of 5, with the label."""
     labels = docs.sparkSession.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "quality")
-    return docs.filter(_fold("doc_id", 5) != 0).join(labels, "doc_id")
+    return docs.filter(_fold("doc_id", 5) != 0).select("doc_id", "text").join(labels, "doc_id")
 
 
 def _fold(key: str, folds: int) -> Column:

@@ -24,6 +24,10 @@ from shelfwise.llm.word_cache import WordCache
 #: Labelled texts that a model takes from each language, and letters of them.
 SAMPLE_TEXTS = 200
 SAMPLE_LETTERS = 150_000
+#: Letters that one text adds to the sample at most.
+PIECE_LETTERS = SAMPLE_LETTERS // 8
+#: Phrases that a letter takes which a language's sample lacks: an escape and the letter.
+UNSEEN_LETTER = 2
 UNKNOWN = "und"
 
 
@@ -61,10 +65,14 @@ class LanguageModel:
             for part in letters.split():
                 state = 0
                 for c in part + " ":
-                    state = step[state].get(c)
-                    if state is None:
-                        phrases += 1
-                        state = step[0].get(c, 0)
+                    following = step[state].get(c)
+                    if following is None:
+                        phrases += state > 0
+                        following = step[0].get(c)
+                        if following is None:
+                            phrases += UNSEEN_LETTER
+                            following = 0
+                    state = following
                 phrases += state > 0
             counts.append(phrases)
         return np.array(counts, np.int32).tobytes()
@@ -93,8 +101,9 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id") -> LanguageModel:
-    """A model of at most SAMPLE_TEXTS whole texts and about SAMPLE_LETTERS letters per language.
+    """A model of at most SAMPLE_TEXTS texts and about SAMPLE_LETTERS letters per language.
 
+    Of a long text, PIECE_LETTERS letters are learned from, so that languages with only long texts are known too.
     The sample depends on the ids and texts only. Rows without a language or text are ignored.
     """
     rows = labelled.select(F.col(language).alias("lang"), F.col(text).alias("text"), F.xxhash64(key, text).alias("draw"))
@@ -105,7 +114,8 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
         chance = F.when(F.col("lang") == name, SAMPLE_TEXTS / count).otherwise(chance)
     samples: dict[str, list[str]] = {}
     size: dict[str, int] = {}
-    drawn = rows.filter(F.pmod("draw", F.lit(1 << 30)) < chance * (1 << 30)).filter(F.length("text") <= SAMPLE_LETTERS)
+    drawn = rows.filter(F.pmod("draw", F.lit(1 << 30)) < chance * (1 << 30))
+    drawn = drawn.withColumn("text", F.substring("text", 1, PIECE_LETTERS))
     for row in drawn.orderBy("draw").toLocalIterator():
         if size.get(row["lang"], 0) + len(row["text"]) <= SAMPLE_LETTERS:
             samples.setdefault(row["lang"], []).append(row["text"])

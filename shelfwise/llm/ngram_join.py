@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
+from shelfwise.llm.filters import filter_words, may_hold
 from shelfwise.llm.storage import saved
 from shelfwise.llm.words import mix, shingle_sets, slices, text_array
 
@@ -41,6 +42,7 @@ PERCENT = 75
 BLOCK_SETS = 4096
 #: Candidate groups of more sets than this are cut further by a count of all their n-grams.
 COUNTED_GROUP = 64
+FILTER_BITS = 1 << 26
 _LOW = (1 << 64) // 3
 
 
@@ -291,8 +293,10 @@ def _linked_sets(texts: DataFrame, found: DataFrame, words: int, percent: int, b
     grams = texts.select("text").mapInArrow(_first_grams(words, percent), "gram bigint, node bigint")
     groups = saved(_sized(_groups(grams, sizes, (F.col("gram") >= 0) & (F.col("gram") < _LOW), percent)), "set-groups")
     # One text stands for each set. Where keys repeat, further texts come along; the joins below leave them out.
-    chosen = sizes.join(groups, "node").select(F.col("key").alias("chosen"))
-    whole = texts.join(chosen, F.col("key").eqNullSafe(F.col("chosen")), "left_semi").select("text")
+    chosen = saved(sizes.join(groups, "node").select(F.col("key").alias("chosen")), "chosen-texts")
+    # A filter keeps nearly all other texts from being shuffled; it decides nothing.
+    may_be = may_hold(filter_words(chosen, "chosen", FILTER_BITS, least=1), F.col("key"), FILTER_BITS)
+    whole = texts.filter(may_be).join(chosen, F.col("key").eqNullSafe(F.col("chosen")), "left_semi").select("text")
     sets = saved(whole.mapInArrow(_whole_sets(words), "node bigint, grams array<bigint>"), "sets")
 
     # Passages that many texts share can connect unlike ones; a count of all their n-grams tells them apart.

@@ -13,20 +13,19 @@ token proportions, and only the last one can need padding.
 
 from __future__ import annotations
 
-import os
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.storage import saved
-from shelfwise.llm.word_cache import WordCache
+from shelfwise.llm.token_ids import LowerCaseIds
 from shelfwise.llm.words import slices
 
 SEQUENCE_TOKENS = 2048
@@ -35,50 +34,37 @@ END_TOKEN = 1
 QUEUES = 256
 #: Tokens of the shared queue that are put in order at a time.
 SHARED_TOKENS = 1 << 20
+#: Bytes of text that are tokenized at a time.
+SLICE_BYTES = 1 << 22
 #: Texts that are cut at a time.
 CUT_ROWS = 256
 
 
 @lru_cache(maxsize=1)
-def _word_ids(definition: str) -> WordCache:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-
-    pieces = tokenizer.model.tokenize
-
-    def ids(text: str) -> bytes:
-        if text.isascii() and text.isalpha():  # one word for the model, which lower-casing alone prepares
-            return array("I", [t.id for t in pieces(text.lower())]).tobytes()
-        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    return WordCache(ids, ids, entries=200_000)
+def _encoder(definition: str, end: int) -> LowerCaseIds:
+    return LowerCaseIds(definition, end)
 
 
 def _tokenized(definition: str, end: int):
     """Token ids of each text with the end token, and how many tokens of its source the task gave before."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _word_ids(definition)
-        last = np.array([end], "<u4").tobytes()
+        encoder = _encoder(definition, end)
         given: dict[str | None, int] = {}
         part = TaskContext.get().partitionId()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             key, texts, sources = (batch.column(batch.schema.get_field_index(c)) for c in ("key", "text", "source"))
-            ids, size, before = [], [], []
-            for text, source in zip(texts, sources.to_pylist()):
-                cache.trim()
-                ids.append(b"".join(map(cache.__getitem__, filter(None, (text.as_py() or "").replace("\n", " ").split(" ")))) + last)
-                size.append(len(ids[-1]) // 4)
+            ids = encoder.encode(texts)
+            size = np.asarray(pc.binary_length(ids)) // 4
+            before = []
+            for source, n in zip(sources.to_pylist(), size.tolist()):
                 before.append(given.get(source, 0))
-                given[source] = before[-1] + size[-1]
+                given[source] = before[-1] + n
             yield pa.RecordBatch.from_arrays(
-                [key, pa.array(ids, pa.binary()), sources, pa.array([part] * len(ids), pa.int32()), pa.array(size, pa.int64()), pa.array(before, pa.int64())],
+                [key, ids.cast(pa.binary()), sources, pa.array([part] * len(ids), pa.int32()), pa.array(size, pa.int64()), pa.array(before, pa.int64())],
                 ["key", "ids", "source", "part", "size", "before"],
             )
+        encoder.words.clear()  # the process stays for other work
 
     return rows
 
@@ -175,8 +161,8 @@ def pack(
     """Pieces of all texts: ``key``, ``ids`` (little-endian 32-bit), ``start`` in its text's tokens,
     ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.
 
-    ``definition`` is the text of a tokenizers JSON file whose words never reach
-    over a space or newline, nor from letters to punctuation. Each text is followed by ``end``; a null text counts as empty,
+    ``definition`` is the text of a tokenizers JSON file that lower-cases texts and
+    whose tokens never reach over a space or newline. Each text is followed by ``end``; a null text counts as empty,
     a null source as a source. Sequences are numbered from 0 and hold exactly
     ``length`` tokens, except the last.
     """

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfwise.llm import best_fit
+from shelfwise.llm import best_fit, token_ids
 
 
 @pytest.fixture(scope="module")
@@ -20,15 +20,20 @@ def definition():
         return f.read()
 
 
-def test_ids_are_those_of_the_tokenizer(definition):
+@pytest.mark.parametrize("kind, name", [(token_ids.ByteLevelIds, "byte_bpe_50k.json"), (token_ids.LowerCaseIds, "word_bpe_49k.json")])
+def test_ids_are_those_of_the_tokenizer(kind, name):
     from tokenizers import Tokenizer
 
-    encoder, tokenizer = best_fit.ByteLevelIds(definition), Tokenizer.from_str(definition)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        definition = f.read()
+    encoder, tokenizer = kind(definition, 2), Tokenizer.from_str(definition)
     draw = random.Random(13)
-    parts = ["a", "the", "ing", " ", "  ", "\n", "\t", "é", "İ", "語", "😀", "1", "!", "'s", "\x0b", "\r", "\x1c", "\x1d", "\x85", "\xa0", "\u3000", "​", "<|endoftext|>", ".", "́"]
+    parts = ["a", "The", "ing", " ", "  ", "\n", "\t", "é", "İ", "ß", "µ", "語", "😀", "1", "!", "'s", "\x0b", "\r", "\x1c", "\x1d", "\x85", "\xa0", "\u3000", "​",
+             "<|endoftext|>", ".", ",", "\u0301", "Å", "\u212b", "'"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 25))) for _ in range(20_000)] + ["a" * 5000, " " * 500, "x\n\n y ", None]
+    texts += ["ADALETİ.", "DEVLETİ, VE", "e\u0301. x", "É, x"]
     for text, ids in zip(texts, encoder.encode(pa.array(texts)).to_pylist()):
-        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, best_fit.END_TOKEN]
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
 def _least_sequences(sizes, length):
