@@ -31,8 +31,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace passwords, keys and other random strings in the texts."""
-    found = secret_scan.find_secrets(docs, secret_scan.fit_ratios(docs))
-    return secret_scan.mask_secrets(found).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))
+    masked = secret_scan.mask_secrets(secret_scan.find_secrets(rows, secret_scan.fit_ratios(docs)))
+    changed = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    return masked.select(changed.alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
