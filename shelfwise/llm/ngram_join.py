@@ -95,13 +95,15 @@ def _first_grams(words: int, percent: int):
 
 
 def _whole_sets(words: int):
-    """The set of each text with its hash."""
+    """The set of each text with its hash; texts whose set is not the expected one are left out."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             hashes, bounds = shingle_sets(text_array(part, "text"), words)
             grams = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(_set_hashes(hashes, bounds)), grams], ["node", "grams"])
+            node, component, n = (part.column(part.schema.get_field_index(c)) for c in ("node", "component", "n"))
+            found = pa.RecordBatch.from_arrays([node, component, n, grams], ["node", "component", "n", "grams"])
+            yield found.filter(pa.array(_set_hashes(hashes, bounds) == node.to_numpy()))
 
     return rows
 
@@ -275,7 +277,8 @@ def _groups(grams: DataFrame, sizes: DataFrame, counted: Column, percent: int) -
     first = shared.join(sizes, "node").select("node", F.expr(f"slice(shared, 1, cast(greatest(0, {first}) as int)).gram").alias("first"))
     first = saved(first.select("node", F.explode("first").alias("gram")), "first-grams")
     centre = first.groupBy("gram").agg(F.min("node").alias("b"))
-    return connected_components(first.join(centre, "gram").select(F.col("node").alias("a"), "b").filter("a <> b").distinct())
+    links = first.join(centre, "gram").select(F.col("node").alias("a"), "b").filter("a <> b").distinct()
+    return connected_components(saved(links, "gram-links"))
 
 
 def _sized(groups: DataFrame) -> DataFrame:
@@ -293,20 +296,21 @@ def _linked_sets(texts: DataFrame, found: DataFrame, words: int, percent: int, b
     grams = texts.select("text").mapInArrow(_first_grams(words, percent), "gram bigint, node bigint")
     groups = saved(_sized(_groups(grams, sizes, (F.col("gram") >= 0) & (F.col("gram") < _LOW), percent)), "set-groups")
     # One text stands for each set. Where keys repeat, further texts come along; the joins below leave them out.
-    chosen = saved(sizes.join(groups, "node").select(F.col("key").alias("chosen")), "chosen-texts")
+    chosen = saved(sizes.join(groups, "node").select(F.col("key").alias("chosen"), "node", "component", "n"), "chosen-texts")
     # A filter keeps nearly all other texts from being shuffled; it decides nothing.
     may_be = may_hold(filter_words(chosen, "chosen", FILTER_BITS, least=1), F.col("key"), FILTER_BITS)
-    whole = texts.filter(may_be).join(chosen, F.col("key").eqNullSafe(F.col("chosen")), "left_semi").select("text")
-    sets = saved(whole.mapInArrow(_whole_sets(words), "node bigint, grams array<bigint>"), "sets")
+    whole = texts.filter(may_be).join(chosen, F.col("key").eqNullSafe(F.col("chosen"))).select("text", "node", "component", "n")
+    sets = saved(whole.mapInArrow(_whole_sets(words), "node bigint, component bigint, n bigint, grams array<bigint>"), "sets")
 
     # Passages that many texts share can connect unlike ones; a count of all their n-grams tells them apart.
-    large = sets.join(groups.filter(F.col("n") > COUNTED_GROUP).select("node"), "node")
+    large = sets.filter(F.col("n") > COUNTED_GROUP).select("node", "grams")
     size = F.size("grams").cast("long")
     finer = _groups(large.select("node", F.explode("grams").alias("gram")), large.select("node", size.alias("size"), size.alias("low")), F.lit(True), percent)
-    groups = groups.filter(F.col("n") <= COUNTED_GROUP).unionByName(_sized(finer))
-    groups = saved(groups.withColumn("blocks", F.ceil(F.col("n") / block).cast("int")), "set-groups")
+    finer = saved(_sized(finer), "set-groups")
+    blocks = F.ceil(F.col("n") / block).cast("int").alias("blocks")
+    groups = groups.filter(F.col("n") <= COUNTED_GROUP).unionByName(finer).select("node", "component", blocks)
 
-    sets = sets.join(groups, "node")
+    sets = sets.filter(F.col("n") <= COUNTED_GROUP).unionByName(large.join(finer, "node")).select("node", "component", "grams", blocks)
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
     is_first = F.col("node") == F.col("component")
