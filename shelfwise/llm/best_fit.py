@@ -64,7 +64,6 @@ def _tokenized(definition: str, end: int, length: int):
             ]
             full += int(fulls[-1])
             yield pa.RecordBatch.from_arrays(columns, ["key", "ids", "part", "short", "number", "first_full"])
-        encoder.words.clear()  # the process stays for other work
 
     return rows
 

@@ -64,7 +64,6 @@ def _tokenized(definition: str, end: int):
                 [key, ids.cast(pa.binary()), sources, pa.array([part] * len(ids), pa.int32()), pa.array(size, pa.int64()), pa.array(before, pa.int64())],
                 ["key", "ids", "source", "part", "size", "before"],
             )
-        encoder.words.clear()  # the process stays for other work
 
     return rows
 
