@@ -23,7 +23,7 @@ from shelfwise.operators import conform as conform_ops
 from shelfwise.operators import projection
 from shelfwise.operators.joins import join_product_lookup as join_products
 from shelfwise.plans import (
-    deliveries, forecast, growth, loads, product_as_of, product_history, products as product_plans, reports, sales, sales_cube as cube,
+    assortment, deliveries, forecast, growth, loads, product_as_of, product_history, products as product_plans, reports, sales, sales_cube as cube,
     stores as store_plans,
 )
 from shelfwise.plans.oracle_sql import (
@@ -292,6 +292,18 @@ def weekly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.weekly_demand_forecast(_movement(spark, source_dir), env.root, FORECAST_START)
 
 
+def assortment_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that most stores of a segment sold from 2011-10-12 to 2012-01-04, per store of the segment that did not."""
+    return assortment.assortment_gaps(
+        _movement(spark, source_dir), _products(spark, source_dir), _stores(spark, source_dir), FORECAST_START, BACKFILL_END, LATEST_DUMP
+    )
+
+
+def report_gap_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A complete daily series of new cases and deaths per area, gaps filled from the running totals."""
+    return reports.report_gap_fill(_fetches(spark, source_dir))
+
+
 def sales_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the distinct sales once, partitioned by week, for the analyses to share."""
     env = Environment(spark, "sales_snapshot")

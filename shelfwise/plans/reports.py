@@ -270,3 +270,43 @@ SELECT area_code, report_date, cases_total, cases_new, previous_date, previous_t
        CASE WHEN consecutive THEN d END AS difference
 FROM c
 """
+
+
+def report_gap_fill(fetches: DataFrame) -> DataFrame:
+    """New cases and deaths for every calendar day between an area's first and last reported day.
+
+    Days without a report share the increase of the running totals over their gap
+    evenly; a day counts as reported if both totals are there. Only reported days pass
+    through the window, and each is then spread over the days since the one before.
+    """
+    return filled_gaps(report_daily_series(fetches))
+
+
+def filled_gaps(series: DataFrame) -> DataFrame:
+    """:func:`report_gap_fill` over a daily series (``area_code``, ``report_date``, ``cases_total``, ``deaths_total``)."""
+    reported = series.where(F.col("cases_total").isNotNull() & F.col("deaths_total").isNotNull())
+    w = Window.partitionBy("area_code").orderBy("report_date")
+    before = {f"last_{c}": F.lag(c).over(w) for c in ("report_date", "cases_total", "deaths_total")}
+    steps = reported.withColumns(before).where(F.col("last_report_date").isNotNull())
+    days = F.datediff("report_date", "last_report_date")
+
+    def daily(total: str) -> Column:
+        return (F.col(total) - F.col(f"last_{total}")).cast("double") / days
+
+    each_day = F.explode(F.sequence(F.date_add("last_report_date", 1), F.col("report_date")))
+    return steps.select(
+        "area_code", "report_date", each_day.alias("day"), daily("cases_total").alias("new_cases"), daily("deaths_total").alias("new_deaths")
+    ).select("area_code", "day", (F.col("day") == F.col("report_date")).alias("reported"), "new_cases", "new_deaths")
+
+
+REPORT_GAP_FILL_SQL = f"""
+WITH series AS ({REPORT_DAILY_SERIES_SQL}),
+r AS (SELECT * FROM series WHERE cases_total IS NOT NULL AND deaths_total IS NOT NULL),
+d AS (SELECT area_code, CAST(unnest(generate_series(min(report_date) + 1, max(report_date), INTERVAL 1 DAY)) AS DATE) AS day
+      FROM r GROUP BY area_code)
+SELECT d.area_code, d.day, b.report_date = d.day AS reported,
+       (b.cases_total - a.cases_total) / CAST(b.report_date - a.report_date AS DOUBLE) AS new_cases,
+       (b.deaths_total - a.deaths_total) / CAST(b.report_date - a.report_date AS DOUBLE) AS new_deaths
+FROM d ASOF JOIN r a ON d.area_code = a.area_code AND d.day > a.report_date
+ASOF JOIN r b ON d.area_code = b.area_code AND d.day <= b.report_date
+"""
