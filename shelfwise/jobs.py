@@ -439,7 +439,7 @@ def publish_zone(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_dimension_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Process every product dump in order; per run, the lookup rows after it."""
     env = Environment(spark, "product_dimension_refresh")
-    return loads.refresh_product_dimension_runs(spark, _products(spark, source_dir), env.warehouse, env.zones)
+    return loads.refresh_product_dimension_runs(spark, _products(spark, source_dir), env.warehouse, env.zones, in_turn=True)
 
 
 def store_dimension_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

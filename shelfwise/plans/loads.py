@@ -10,6 +10,7 @@ source).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -213,7 +214,7 @@ def refresh_product_dimension(spark: SparkSession, dump: DataFrame, wh: Warehous
 
 
 def refresh_product_dimension_runs(spark: SparkSession, products: DataFrame, wh: Warehouse,
-                                   zones: Zones) -> DataFrame:
+                                   zones: Zones, in_turn: bool = False) -> DataFrame:
     """Process every dump of ``products`` in time order in one pass.
 
     Equivalent to calling :func:`refresh_product_dimension` once per dump in
@@ -223,6 +224,10 @@ def refresh_product_dimension_runs(spark: SparkSession, products: DataFrame, wh:
     the last passing dump. Only the verdicts (one row per dump) reach the
     driver. Returns, per run, the table rows after it (``run_dumped_at``,
     ``run_accepted``, then the table columns).
+
+    With ``in_turn`` the table is replaced once for every passing dump, and the
+    rows returned are those read back from it after each run; without, it is only
+    written for the last one, as a catch-up over many dumps needs.
     """
     landing = zones.path(LANDING, "product_dumps")
     (
@@ -257,8 +262,14 @@ def refresh_product_dimension_runs(spark: SparkSession, products: DataFrame, wh:
         .text(zones.path(CLEANED, "product_dumps"))
     )
     wh.create_table(PRODUCT_DIM, DIM_PRODUCT_LOOKUP)
-    if accepted:
-        wh.overwrite_table(PRODUCT_DIM, good.where(F.col("dump") == accepted[-1]).select(*DIM_PRODUCT_COLUMNS))
+    held = []
+    for dump in accepted if in_turn else accepted[-1:]:
+        wh.overwrite_table(PRODUCT_DIM, good.where(F.col("dump") == dump).select(*DIM_PRODUCT_COLUMNS))
+        if in_turn:
+            after = spark.read.parquet(zones.publish(wh.table(PRODUCT_DIM), CLEANED, f"product_lookup_{dump}"))
+            held.append(after.withColumn("dump", F.lit(dump)))
+    if held:
+        good = reduce(DataFrame.unionByName, held)
 
     # Which dump's rows the table holds after each run (one row per run).
     plan, current = [], None

@@ -9,8 +9,11 @@ import pytest
 from pyspark.sql import types as T
 
 from shelfwise.operators.types import common_type, detect_types, with_detected_types
+from shelfwise.plans import loads
 from shelfwise.sinks.run_log import RunLog
 from shelfwise.sinks.warehouse import Warehouse
+from shelfwise.sinks.zones import Zones
+from shelfwise.sources.tables import read_table
 from shelfwise.workspace import new_name, new_run_dir
 
 
@@ -89,3 +92,13 @@ def test_common_types():
     assert common_type(T.DecimalType(38, 0), T.DecimalType(4, 2)) == T.StringType()
     assert common_type(T.LongType(), T.DoubleType()) == T.StringType()
     assert common_type(T.NullType(), T.DateType()) == T.DateType()
+
+
+def test_lookup_is_replaced_for_every_passing_dump(spark, sf0001, wh, monkeypatch):
+    """What a run returns comes from the table, so a write that loses rows shows."""
+    products, zones = read_table(spark, sf0001, "products"), Zones(spark, new_run_dir(spark, "zones"))
+    written, overwrite = [], Warehouse.overwrite_table
+    monkeypatch.setattr(Warehouse, "overwrite_table", lambda self, table, df: (written.append(table), overwrite(self, table, df.limit(5))))
+    runs = loads.refresh_product_dimension_runs(spark, products, wh, zones, in_turn=True).groupBy("run_dumped_at", "run_accepted").count().collect()
+    assert len(written) == sum(r.run_accepted for r in runs) == 6
+    assert [r["count"] for r in runs] == [5] * 8
