@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 
 #: Different words that are remembered from batch to batch, at most.
 WORDS = 400_000
+#: Letters up to which a word is remembered; longer ones seldom return.
+LONGEST = 10
 #: Marks of the start of a text, its end, and punctuation that follows a letter.
 FIRST, LAST, INNER = "\x1d", "\x1e", "\x1f"
 _SPACE = r"[\s\v\x{85}\p{Z}]"
@@ -31,6 +33,8 @@ class TokenIds:
 
     letter: str
     joined = ""
+    #: What a newline becomes before texts are cut at spaces.
+    newline = " \n"
 
     def __init__(self, definition: str, end: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -44,13 +48,17 @@ class TokenIds:
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         self.letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = "|".join([r"[\x1c-\x1f]", *special, *filter(None, [self.joined])])
+        self.whole = "(?i)" + "|".join([r"[\x1c-\x1f]", *special, *filter(None, [self.joined])])
         self.punctuated = rf"({self.letter})([.,;:!?])([ \n])"
         self.words: dict[str, bytes] = {}
 
     def _text(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _plain(self, texts: pa.Array) -> pa.Array:
+        """Texts with fewer different words and the same ids."""
+        return texts
+
     def _letters(self, word: str, before: str = "") -> bytes:
         """Ids of what is one word for the model, after a letter that stands for a space."""
         if not word.isascii():
@@ -71,16 +79,17 @@ class TokenIds:
         texts = texts.cast(pa.large_string()).fill_null("")
         is_whole = pc.match_substring_regex(texts, self.whole)
         first, last, nothing = (pa.scalar(t, pa.large_string()) for t in (FIRST, " " + LAST, ""))
-        marked = pc.binary_join_element_wise(first, pc.if_else(is_whole, nothing, texts), last, nothing)
+        marked = pc.binary_join_element_wise(first, self._plain(pc.if_else(is_whole, nothing, texts)), last, nothing)
         marked = pc.replace_substring_regex(marked, self.punctuated, rf"\1 {INNER}\2\3")
-        words = pc.split_pattern(pc.replace_substring(marked, "\n", " \n"), " ")
+        words = pc.split_pattern(pc.replace_substring(marked, "\n", self.newline), " ")
         coded = words.flatten().dictionary_encode()
         different = coded.dictionary.to_pylist()
-        if len(self.words) > WORDS:
-            self.words.clear()
         known = self.words
-        known.update({word: self._marked(word) for word in different if word not in known})
-        ids = pa.array([known[w] for w in different], pa.large_binary()).take(coded.indices)
+        new = {word: self._marked(word) for word in different if word not in known}
+        ids = pa.array([known[w] if w in known else new[w] for w in different], pa.large_binary()).take(coded.indices)
+        if len(known) > WORDS:
+            known.clear()
+        known.update({word: found for word, found in new.items() if len(word) <= LONGEST})
         # All words lie one after another; a text's ids end where its last word's do.
         ends = np.frombuffer(ids.buffers()[1], np.int64)[np.asarray(words.offsets)]
         ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), ids.buffers()[2]])
@@ -111,6 +120,10 @@ class LowerCaseIds(TokenIds):
     """
 
     letter = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+    newline = " "
+
+    def _plain(self, texts: pa.Array) -> pa.Array:
+        return pc.ascii_lower(texts)
 
     def _word(self, word: str) -> bytes:
         if word.isalpha() and max(word) <= "ÿ":

@@ -29,7 +29,7 @@ def test_ids_are_those_of_the_tokenizer(kind, name):
     encoder, tokenizer = kind(definition, 2), Tokenizer.from_str(definition)
     draw = random.Random(13)
     parts = ["a", "The", "ing", " ", "  ", "\n", "\t", "é", "İ", "ß", "µ", "語", "😀", "1", "!", "'s", "\x0b", "\r", "\x1c", "\x1d", "\x85", "\xa0", "\u3000", "​",
-             "<|endoftext|>", ".", ",", "\u0301", "Å", "\u212b", "'"]
+             "<|endoftext|>", "<|EndOfText|>", ".", ",", "\u0301", "Å", "\u212b", "'"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 25))) for _ in range(20_000)] + ["a" * 5000, " " * 500, "x\n\n y ", None]
     texts += ["ADALETİ.", "DEVLETİ, VE", "e\u0301. x", "É, x"]
     for text, ids in zip(texts, encoder.encode(pa.array(texts)).to_pylist()):
