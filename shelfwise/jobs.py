@@ -23,7 +23,7 @@ from shelfwise.operators import conform as conform_ops
 from shelfwise.operators import projection
 from shelfwise.operators.joins import join_product_lookup as join_products
 from shelfwise.plans import (
-    assortment, deliveries, forecast, growth, loads, product_as_of, product_history, products as product_plans, reports, sales, sales_cube as cube,
+    assortment, deliveries, forecast, growth, loads, product_as_of, product_history, promotions, products as product_plans, reports, sales, sales_cube as cube,
     stores as store_plans,
 )
 from shelfwise.plans.oracle_sql import (
@@ -299,6 +299,11 @@ def assortment_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def promotion_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units of every promotion of a product in a store, and of the rest of its category, against the weeks before."""
+    return promotions.promotion_results(_movement(spark, source_dir), _products(spark, source_dir), LATEST_DUMP)
+
+
 def report_gap_fill(spark: SparkSession, source_dir: str) -> DataFrame:
     """A complete daily series of new cases and deaths per area, gaps filled from the running totals."""
     return reports.report_gap_fill(_fetches(spark, source_dir))
