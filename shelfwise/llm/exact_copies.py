@@ -1,8 +1,9 @@
 """Exact de-duplication of texts: two passes over a Bloom filter.
 
-The first pass finds which bits of a fixed-size filter two or more texts fill.
-In the second pass only rows whose bits are all such bits are shuffled to meet
-their copies; all others are known to be single and pass straight through.
+The first pass finds which bits of a filter, sized by the number of rows, two
+or more texts fill. In the second pass only rows whose bits are all such bits
+are shuffled to meet their copies; all others are known to be single and pass
+straight through.
 
 Texts are equal when identical after lower-casing A-Z; a null text counts as
 empty. Of equal texts the row with the largest id stays (null is smallest).
@@ -10,31 +11,26 @@ empty. Of equal texts the row with the largest id stays (null is smallest).
 
 from __future__ import annotations
 
-import hashlib
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shelfwise.llm.filters import filter_words, found, positions
+from shelfwise.llm.filters import filter_bits, filter_words, found, positions
 from shelfwise.llm.storage import saved
 
-FILTER_BITS = 1 << 26
 _DIGEST, _REPEATED = "__digest", "__repeated"
 
 
-@F.arrow_udf(T.StringType())
-def text_digest(texts: pa.Array) -> pa.Array:
+def text_digest(text: Column | str) -> Column:
     """SHA-256, in lower-case hex, of each text with A-Z lower-cased."""
-    return pa.array(
-        [hashlib.sha256((t or b"").lower()).hexdigest() for t in texts.cast(pa.large_binary()).to_pylist()],
-        pa.string(),
-    )
+    return F.sha2(F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase).cast("binary"), 256)
 
 
-def _marked(rows: DataFrame, digest: str, bits: int) -> DataFrame:
+def _marked(rows: DataFrame, digest: str, bits: int | None) -> DataFrame:
     """``rows`` with a flag that is false only where no other row has the digest."""
+    bits = bits or filter_bits(rows.count())
     filled = filter_words(rows.select(digest), digest, bits, least=2)
 
     @F.arrow_udf("boolean")
@@ -46,7 +42,7 @@ def _marked(rows: DataFrame, digest: str, bits: int) -> DataFrame:
     return rows.withColumn(_REPEATED, repeated(at[0], at[1]))
 
 
-def find_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", bits: int = FILTER_BITS) -> DataFrame:
+def find_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", bits: int | None = None) -> DataFrame:
     """One row per row of ``docs``: its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Where equal texts also share the largest id, all of those rows are marked as
@@ -65,7 +61,7 @@ def find_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", bits:
     return single.unionByName(grouped)
 
 
-def drop_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", bits: int = FILTER_BITS) -> DataFrame:
+def drop_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", bits: int | None = None) -> DataFrame:
     """``docs`` with one row left of each group of equal texts, all columns as they were."""
     rows = _marked(docs.withColumn(_DIGEST, text_digest(text)), _DIGEST, bits)
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])

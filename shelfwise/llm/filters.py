@@ -1,4 +1,4 @@
-"""Bloom filters of a fixed size, filled by Spark and sent to every task."""
+"""Bloom filters, filled by Spark and sent to every task."""
 
 from __future__ import annotations
 
@@ -9,6 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Sizes of a filter, in bits. The largest takes 128 MB in every Python worker.
+LEAST_BITS, MOST_BITS = 1 << 20, 1 << 30
+
+
+def filter_bits(keys: int) -> int:
+    """The power of two that gives each key 16 bits or more, as far as MOST_BITS allows."""
+    return min(MOST_BITS, max(LEAST_BITS, 1 << (16 * keys - 1).bit_length()))
+
+
 def positions(key: Column, bits: int) -> Column:
     """The two bits that stand for a key; ``bits`` is a power of two."""
     return F.array(*[F.xxhash64(key, F.lit(seed)).bitwiseAND(F.lit(bits - 1)) for seed in (1, 2)])
