@@ -297,9 +297,10 @@ def _linked_sets(texts: DataFrame, found: DataFrame, words: int, percent: int, b
     groups = saved(_sized(_groups(grams, sizes, (F.col("gram") >= 0) & (F.col("gram") < _LOW), percent)), "set-groups")
     # One text stands for each set. Where keys repeat, further texts come along; the joins below leave them out.
     chosen = saved(sizes.join(groups, "node").select(F.col("key").alias("chosen"), "node", "component", "n"), "chosen-texts")
-    # A filter keeps nearly all other texts from being shuffled; it decides nothing.
+    # A filter keeps nearly all other texts from being shuffled; it decides nothing. With the shuffle,
+    # the filter's and the sets' Python workers don't take memory at the same time.
     may_be = may_hold(filter_words(chosen, "chosen", FILTER_BITS, least=1), F.col("key"), FILTER_BITS)
-    whole = texts.filter(may_be).join(chosen, F.col("key").eqNullSafe(F.col("chosen"))).select("text", "node", "component", "n")
+    whole = texts.filter(may_be).join(chosen.hint("merge"), F.col("key").eqNullSafe(F.col("chosen"))).select("text", "node", "component", "n")
     sets = saved(whole.mapInArrow(_whole_sets(words), "node bigint, component bigint, n bigint, grams array<bigint>"), "sets")
 
     # Passages that many texts share can connect unlike ones; a count of all their n-grams tells them apart.
