@@ -71,3 +71,8 @@ def test_salted_join_equals_plain_join(spark, odd):
     assert salted.columns == plain.columns == ["upc", "store_num", "units", "price", "description", "category"]
     hot = salted.where(F.col("upc") == "407100526384").count()
     assert hot == plain.where(F.col("upc") == "407100526384").count()
+
+
+def test_lookup_of_a_week_is_not_gathered_in_the_driver(spark, sf0001):
+    plan = _plan(jobs.lookup_as_of_week(spark, sf0001))
+    assert "SortMergeJoin [upc" in plan
