@@ -76,3 +76,9 @@ def test_salted_join_equals_plain_join(spark, odd):
 def test_lookup_of_a_week_is_not_gathered_in_the_driver(spark, sf0001):
     plan = _plan(jobs.lookup_as_of_week(spark, sf0001))
     assert "SortMergeJoin [upc" in plan
+
+
+def test_sold_codes_are_summed_before_known_ones_are_left_out(spark, sf0001):
+    plan = jobs.unmatched_movement_upcs(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    join_at = plan.find("Join Left")
+    assert join_at != -1 and "count(1)" in plan[join_at:], "a code must reach the join as one row"
