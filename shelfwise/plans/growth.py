@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.plans.oracle_sql import DIM_CATEGORY_CTE, SALES_CTE
@@ -20,11 +20,12 @@ def comparable_store_growth(movement: DataFrame) -> DataFrame:
     """
     s = sales(movement).where(F.col("week").isNotNull() & F.col("store_num").isNotNull())
     totals = s.groupBy("week", "store_num").agg(F.sum("units").alias("units"), F.sum("spend").alias("spend"))
-    before = totals.select(
-        F.date_add("week", YEAR_DAYS).alias("week"), "store_num", F.col("units").alias("prev_units"), F.col("spend").alias("prev_spend")
-    )
+    # A store has one row a week, so the year before is looked up among few rows, and sales are read once.
+    year_before = Window.partitionBy("store_num").orderBy(F.unix_date("week")).rangeBetween(-YEAR_DAYS, -YEAR_DAYS)
+    both = totals.withColumn("prev", F.first(F.struct("units", "spend")).over(year_before)).where("prev is not null")
+    both = both.withColumns({"prev_units": F.col("prev.units"), "prev_spend": F.col("prev.spend")})
     names = ["units", "prev_units", "spend", "prev_spend"]
-    per_week = totals.join(before, ["week", "store_num"]).groupBy("week").agg(F.count(F.lit(1)).alias("stores"), *[F.sum(c).alias(c) for c in names])
+    per_week = both.groupBy("week").agg(F.count(F.lit(1)).alias("stores"), *[F.sum(c).alias(c) for c in names])
     growth = F.when(F.col("prev_spend") != 0, F.col("spend").cast("double") / F.col("prev_spend").cast("double") - 1)
     money = {c: F.col(c).cast("decimal(38,2)") for c in ("spend", "prev_spend")}
     return per_week.withColumns(money).select("week", "stores", *names, growth.alias("growth"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from shelfwise import jobs
 from shelfwise.operators.projection import filter_partition, filter_week
 from shelfwise.plans import loads
@@ -82,3 +84,11 @@ def test_sold_codes_are_summed_before_known_ones_are_left_out(spark, sf0001):
     plan = jobs.unmatched_movement_upcs(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.find("Join Left")
     assert join_at != -1 and "count(1)" in plan[join_at:], "a code must reach the join as one row"
+
+
+@pytest.mark.parametrize("name", [
+    "comparable_store_growth",
+])
+def test_sales_are_read_once(spark, sf0001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf0001))
+    assert plan.count("FileScan parquet [week_end_date") == 1
