@@ -111,21 +111,24 @@ def category_price_index(movement: DataFrame, products: DataFrame, dumped_at: st
     s = sales(movement).where(F.col("week").isNotNull() & F.col("upc").isNotNull() & F.col("units").isNotNull() & F.col("spend").isNotNull())
     cells = s.groupBy("upc", F.trunc("week", "month").alias("month")).agg(F.sum("units").alias("q"), F.sum("spend").cast("double").alias("v"))
     cells = cells.where("q > 0 and v > 0").join(product_categories(products, dumped_at).where("category is not null"), "upc")
-    cells = cells.select("category", "upc", "month", "v", F.log(F.col("v") / F.col("q")).alias("p"))
-    a, b = cells.alias("a"), cells.alias("b")
-    # A product meets itself in at most as many months as there are; sales were summed before.
-    pairs = a.join(b, (F.col("a.upc") == F.col("b.upc")) & (F.col("a.category") == F.col("b.category")))
+    # A product has one row a month, so its months are paired within a row, and sales are read once.
+    sold = F.collect_list(F.struct("month", "v", F.log(F.col("v") / F.col("q")).alias("p"))).alias("sold")
+    pairs = cells.groupBy("category", "upc").agg(sold).select("category", "sold", F.explode("sold").alias("a"))
+    pairs = pairs.select("category", "a", F.explode("sold").alias("b"))
     change = F.col("b.p") - F.col("a.p")
     # The mean share needs both months' totals, which are known once the products are summed.
-    logs = pairs.groupBy(F.col("a.category").alias("category"), F.col("a.month").alias("from"), F.col("b.month").alias("to")).agg(
-        (F.sum(F.col("a.v") * change) / F.sum("a.v") / 2 + F.sum(F.col("b.v") * change) / F.sum("b.v") / 2).alias("log")
+    logs = pairs.groupBy("category", F.col("a.month").alias("from"), F.col("b.month").alias("to")).agg(
+        (F.sum(F.col("a.v") * change) / F.sum("a.v") / 2 + F.sum(F.col("b.v") * change) / F.sum("b.v") / 2).alias("log"),
+        F.count(F.lit(1)).alias("products"),
+    )
+    # From here on a category has at most one row per pair of months.
+    logs = logs.withColumn("first", F.min("from").over(Window.partitionBy("category")))
+    # The way from the first month to "from" is the way back with the other sign; null if they share no product.
+    back = F.max(F.when(F.col("to") == F.col("first"), F.col("log"))).over(Window.partitionBy("category", "from"))
+    return logs.withColumn("back", back).groupBy("category", F.col("to").alias("month")).agg(
+        F.max(F.when(F.col("from") == F.col("to"), F.col("products"))).alias("products"),
+        F.exp(F.avg(F.col("log") - F.col("back"))).alias("price_index"),
     )
-    months = cells.groupBy("category", "month").agg(F.count(F.lit(1)).alias("products"))
-    first = months.groupBy("category").agg(F.min("month").alias("from"))
-    steps = logs.join(first, ["category", "from"]).select("category", F.col("to").alias("by"), F.col("log").alias("first_log"))
-    ways = steps.join(logs.withColumnRenamed("from", "by"), ["category", "by"])
-    index = ways.groupBy("category", F.col("to").alias("month")).agg(F.exp(F.avg(F.col("first_log") + F.col("log"))).alias("price_index"))
-    return months.join(index, ["category", "month"], "left").select("category", "month", "products", "price_index")
 
 
 CATEGORY_PRICE_INDEX_SQL = f"""

@@ -87,7 +87,7 @@ def test_sold_codes_are_summed_before_known_ones_are_left_out(spark, sf0001):
 
 
 @pytest.mark.parametrize("name", [
-    "comparable_store_growth",
+    "comparable_store_growth", "category_price_index",
 ])
 def test_sales_are_read_once(spark, sf0001, name):
     plan = _plan(getattr(jobs, name)(spark, sf0001))
