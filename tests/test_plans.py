@@ -92,3 +92,12 @@ def test_sold_codes_are_summed_before_known_ones_are_left_out(spark, sf0001):
 def test_sales_are_read_once(spark, sf0001, name):
     plan = _plan(getattr(jobs, name)(spark, sf0001))
     assert plan.count("FileScan parquet [week_end_date") == 1
+
+
+def _compared_after_spreading(plan: str) -> bool:
+    at = plan.find("Exchange hashpartitioning(week_end_date")
+    return at != -1 and "Aggregate" not in plan[at:].split("FileScan")[0]
+
+
+def test_deliveries_are_spread_before_they_are_collapsed(spark, sf0001):
+    assert _compared_after_spreading(_plan(jobs.movement_dedup(spark, sf0001)))
