@@ -6,7 +6,7 @@ import pytest
 
 from shelfwise import jobs
 from shelfwise.operators.projection import filter_partition, filter_week
-from shelfwise.plans import loads
+from shelfwise.plans import loads, sales
 from shelfwise.sources.tables import read_table
 
 
@@ -44,8 +44,6 @@ def test_sales_are_aggregated_before_the_product_join(spark, sf0001):
 def test_materialized_sales_give_the_same_analyses(spark, odd, tmp_path):
     from pyspark.sql import functions as F
 
-    from shelfwise.plans import sales
-
     movement = read_table(spark, odd, "movement")
     table = sales.materialize_sales(spark, movement, str(tmp_path / "sales"))
     products = read_table(spark, odd, "products")
@@ -101,3 +99,7 @@ def _compared_after_spreading(plan: str) -> bool:
 
 def test_deliveries_are_spread_before_they_are_collapsed(spark, sf0001):
     assert _compared_after_spreading(_plan(jobs.movement_dedup(spark, sf0001)))
+
+
+def test_sales_are_spread_before_they_are_compared(spark, sf0001):
+    assert _compared_after_spreading(_plan(sales.sales(read_table(spark, sf0001, "movement"))))
