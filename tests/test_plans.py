@@ -103,3 +103,10 @@ def test_deliveries_are_spread_before_they_are_collapsed(spark, sf0001):
 
 def test_sales_are_spread_before_they_are_compared(spark, sf0001):
     assert _compared_after_spreading(_plan(sales.sales(read_table(spark, sf0001, "movement"))))
+
+
+@pytest.mark.parametrize("name", [
+    "discount_depth_by_week",
+])
+def test_analyses_spread_sales_before_they_compare_them(spark, sf0001, name):
+    assert _compared_after_spreading(_plan(getattr(jobs, name)(spark, sf0001)))
