@@ -109,6 +109,7 @@ def test_sales_are_spread_before_they_are_compared(spark, sf0001):
     "discount_depth_by_week",
     "spend_change_drivers",
     "promo_lift_by_category",
+    "category_share_weekly",
 ])
 def test_analyses_spread_sales_before_they_compare_them(spark, sf0001, name):
     assert _compared_after_spreading(_plan(getattr(jobs, name)(spark, sf0001)))
