@@ -52,8 +52,17 @@ def merge_small_files(wh: Warehouse, table: str, folder: str, column: str = "exe
 def _rewrite(wh: Warehouse, table: str, column: str, plan: list[tuple], files: int, target: str) -> None:
     """Write the planned partitions (date, number of the first file, files), each file by a task of its own."""
     rows = wh.table(table).where(F.col(column).isin([value for value, _, _ in plan]))
-    planned = wh.spark.createDataFrame(plan, f"`{column}` date, __first int, __parts int")
+    _placed(rows, column, plan, files).write.partitionBy(column).parquet(target)
+
+
+def _placed(rows: DataFrame, column: str, plan: list[tuple], files: int) -> DataFrame:
+    """``rows`` dealt to the files of the plan.
+
+    The plan, a row per partition of the table, goes to the rows: meeting it by a
+    shuffle would gather whole table partitions in one task.
+    """
+    planned = rows.sparkSession.createDataFrame(plan, f"`{column}` date, __first int, __parts int")
     # A hash of the row, not a random number: a task that is repeated must send rows the same way.
     number = F.col("__first") + F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]), F.col("__parts"))
-    placed = rows.join(planned, column).repartitionById(files, number.cast("int"))
-    placed.select(*[F.col(f"`{c}`") for c in rows.columns]).write.partitionBy(column).parquet(target)
+    placed = rows.join(F.broadcast(planned), column).repartitionById(files, number.cast("int"))
+    return placed.select(*[F.col(f"`{c}`") for c in rows.columns])

@@ -103,3 +103,10 @@ def test_broken_run_leaves_the_table_whole(spark, scattered, monkeypatch):
     with pytest.raises(RuntimeError):
         compaction.merge_small_files(wh, "facts", f"{root}/lost", "day")
     assert Counter(map(tuple, wh.table("facts").collect())) == rows and _files(wh) == files
+
+
+def test_merging_does_not_gather_a_partition_before_it_is_dealt_to_files(scattered):
+    wh, _ = scattered
+    placed = compaction._placed(wh.table("facts"), "day", [(FIRST, 0, 2)], 2)
+    assert "SortMergeJoin" not in placed._jdf.queryExecution().executedPlan().toString()
+    assert placed.count() == 27
