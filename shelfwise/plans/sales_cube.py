@@ -14,22 +14,28 @@ DIMENSIONS = ["month", "segment", "category"]
 
 
 KEYS = [f"by_{d}" for d in DIMENSIONS] + DIMENSIONS
-SUBSETS = [[d for i, d in enumerate(DIMENSIONS) if n >> i & 1] for n in range(2 ** len(DIMENSIONS))]
 
 
 def _sums() -> list[Column]:
     return [F.sum(c).alias(c) for c in ("sales", "units", "spend")]
 
 
-def _cube(rows: DataFrame, counted: str, name: str) -> DataFrame:
+def _cube(rows: DataFrame, counted: str, fixed: str, name: str) -> DataFrame:
     """Sums per subset of the dimensions, and how many values of ``counted`` have a sale there.
 
-    The first aggregate has a row per value, so that counting rows counts different values.
+    ``fixed`` is the dimension of which each value of ``counted`` has one. The first
+    aggregate has a row per value for each subset of the other two, so that counting rows
+    counts different values, with ``fixed`` or over all of it.
     """
+    a, b = others = [d for d in DIMENSIONS if d != fixed]
     # grouping() tells a subtotal from an unknown segment or category, which is null too.
-    flags = [(F.grouping(d) == 0).alias(f"by_{d}") for d in DIMENSIONS]
-    per_value = rows.groupingSets([[*s, counted] for s in SUBSETS], *DIMENSIONS, counted).agg(*flags, *_sums())
-    return per_value.groupBy(*KEYS).agg(F.count(counted).alias(name), *_sums())
+    flags = [(F.grouping(d) == 0).alias(f"by_{d}") for d in others]
+    sets = [[*s, fixed, counted] for s in ([], [a], [b], [a, b])]
+    per_value = rows.groupingSets(sets, *others, fixed, counted).agg(*flags, *_sums())
+    keys = [f"by_{a}", f"by_{b}", a, b]
+    return per_value.groupingSets([keys, [*keys, fixed]], *keys, fixed).agg(
+        (F.grouping(fixed) == 0).alias(f"by_{fixed}"), F.count(counted).alias(name), *_sums()
+    )
 
 
 def sales_cube(movement: DataFrame, products: DataFrame, stores: DataFrame, dumped_at: str | None = None) -> DataFrame:
@@ -46,7 +52,7 @@ def sales_cube(movement: DataFrame, products: DataFrame, stores: DataFrame, dump
     known = cells.join(segments, "store_num", "left").join(product_categories(products, dumped_at), "upc", "left")
     by_store = known.groupBy(*DIMENSIONS, "store_num").agg(*_sums())
     by_product = known.groupBy(*DIMENSIONS, "upc").agg(*_sums())
-    s, p = _cube(by_store, "store_num", "stores").alias("s"), _cube(by_product, "upc", "products").alias("p")
+    s, p = _cube(by_store, "store_num", "segment", "stores").alias("s"), _cube(by_product, "upc", "category", "products").alias("p")
     same = reduce(lambda a, b: a & b, [F.col(f"s.{k}").eqNullSafe(F.col(f"p.{k}")) for k in KEYS])
     return s.join(p, same).select(
         *[F.col(f"s.{k}").alias(k) for k in KEYS], "s.sales", "s.units", F.col("s.spend").cast("decimal(38,2)").alias("spend"), "stores", "products"

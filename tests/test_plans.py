@@ -117,3 +117,8 @@ def test_sales_are_spread_before_they_are_compared(spark, sf0001):
 ])
 def test_analyses_spread_sales_before_they_compare_them(spark, sf0001, name):
     assert _compared_after_spreading(_plan(getattr(jobs, name)(spark, sf0001)))
+
+
+def test_cube_repeats_each_sum_for_four_subsets_only(spark, sf0001):
+    expands = [line for line in _plan(jobs.sales_cube(spark, sf0001)).splitlines() if "Expand [[" in line]
+    assert expands and max(line.count("], [") for line in expands) == 4
