@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfwise import jobs
 from shelfwise.operators.projection import filter_partition, filter_week
 from shelfwise.plans import loads, sales
+from shelfwise.sources.delimited import read_delimited_table, write_delimited_table
 from shelfwise.sources.tables import read_table
 
 
@@ -122,3 +124,13 @@ def test_analyses_spread_sales_before_they_compare_them(spark, sf0001, name):
 def test_cube_repeats_each_sum_for_four_subsets_only(spark, sf0001):
     expands = [line for line in _plan(jobs.sales_cube(spark, sf0001)).splitlines() if "Expand [[" in line]
     assert expands and max(line.count("], [") for line in expands) == 4
+
+
+def test_text_partitions_are_written_without_sorting(spark, tmp_path, monkeypatch):
+    key, seen, csv = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.csv
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda self, *args: (seen.append(int(spark.conf.get(key))), csv(self, *args)))
+    before = spark.conf.get(key)
+    rows = spark.range(200).selectExpr("id", "date_add(date'2010-01-06', cast(id % 100 as int)) as execution_date")
+    write_delimited_table(rows, str(tmp_path / "table"))
+    assert seen[0] > 1 and spark.conf.get(key) == before
+    assert sorted(map(tuple, read_delimited_table(spark, str(tmp_path / "table"), [("id", "bigint")]).collect())) == sorted(map(tuple, rows.collect()))
