@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from shelfwise import jobs
+from shelfwise.operators import dedup
 from shelfwise.operators.projection import filter_partition, filter_week
 from shelfwise.plans import loads, sales
 from shelfwise.sources.delimited import read_delimited_table, write_delimited_table
@@ -121,6 +122,15 @@ def test_analyses_spread_sales_before_they_compare_them(spark, sf0001, name):
     assert _compared_after_spreading(_plan(getattr(jobs, name)(spark, sf0001)))
 
 
+@pytest.mark.parametrize("name", [
+    "discount_depth_by_week",
+])
+def test_more_sales_are_compared_by_more_tasks(spark, sf0001, monkeypatch, name):
+    monkeypatch.setattr(dedup, "TASK_ROWS", 500)
+    tasks = -(-read_table(spark, sf0001, "movement").count() // 500)
+    assert f", {tasks}), REPARTITION_BY_NUM" in _plan(getattr(jobs, name)(spark, sf0001))
+
+
 def test_cube_repeats_each_sum_for_four_subsets_only(spark, sf0001):
     expands = [line for line in _plan(jobs.sales_cube(spark, sf0001)).splitlines() if "Expand [[" in line]
     assert expands and max(line.count("], [") for line in expands) == 4
