@@ -13,6 +13,8 @@ from shelfwise.functions.dates import exact_week, parse_week_label
 from shelfwise.plans.loads import conform_facts
 from shelfwise.schemas import EXPORT_COLUMNS, SALE_COLUMNS
 
+ARRIVAL = "struct<received_at:timestamp,batch_id:bigint>"
+
 
 def read_deliveries(spark: SparkSession, landing_dir: str, schema: str, files_per_trigger: int) -> DataFrame:
     """The landing folder as a stream, ``files_per_trigger`` files per micro-batch."""
@@ -48,6 +50,30 @@ def stream_fact_load(spark: SparkSession, landing_dir: str, schema: str, fact_di
     return spark.read.parquet(fact_dir)
 
 
+def _emitted(rows: DataFrame, window_days: int) -> DataFrame:
+    """Per sale, the arrivals to emit and the time of the last emitted one.
+
+    ``rows`` holds arrivals (``arrived`` is true) and, of sales emitted earlier, the ``last`` time.
+    All rows of a sale meet in one shuffle. Its hash comes first among the keys: sorting then
+    seldom has to compare the other columns, many of which are the same in most sales.
+    """
+    sale = ["sale_hash", *SALE_COLUMNS]
+    times = rows.withColumn("sale_hash", F.xxhash64(*SALE_COLUMNS)).repartition("sale_hash").groupBy(
+        *sale, "arrived", "received_at"
+    ).agg(F.min("batch_id").alias("batch_id"), F.max("last").alias("last"))
+    sales = times.groupBy(*sale).agg(
+        F.sort_array(F.collect_list(F.when(F.col("arrived"), F.struct("received_at", "batch_id")))).alias("arrivals"),
+        F.max("last").alias("last"),
+    )
+    # Most sales arrive once and are new: they need no fold.
+    folded = F.expr(f"""if(last is null and size(arrivals) = 1,
+        named_struct('last', arrivals[0].received_at, 'emitted', arrivals),
+        aggregate(arrivals, named_struct('last', last, 'emitted', cast(array() as array<{ARRIVAL}>)),
+            (s, a) -> if(s.last is null or a.received_at > s.last + interval {window_days} days,
+                         named_struct('last', a.received_at, 'emitted', s.emitted || array(a)), s)))""")
+    return sales.select(*SALE_COLUMNS, folded.alias("f")).select(*SALE_COLUMNS, "f.last", "f.emitted")
+
+
 def stream_first_deliveries(spark: SparkSession, landing_dir: str, schema: str, out_dir: str, checkpoint_dir: str,
                             window_days: int = 21, files_per_trigger: int = 128) -> DataFrame:
     """Drop repeated and re-sent deliveries of a sale from the stream.
@@ -65,30 +91,18 @@ def stream_first_deliveries(spark: SparkSession, landing_dir: str, schema: str,
     A sale leaves the state once a batch only holds arrivals more than
     ``window_days`` after its last emitted row.
     """
-    arrival = "struct<received_at:timestamp,batch_id:bigint>"
     rows = read_deliveries(spark, landing_dir, schema, files_per_trigger)
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        times = batch.groupBy(*SALE_COLUMNS, "received_at").agg(F.min("batch_id").alias("batch_id"))
-        new = times.groupBy(*SALE_COLUMNS).agg(
-            F.sort_array(F.collect_list(F.struct("received_at", "batch_id"))).alias("arrivals")
-        ).withColumn("last", F.lit(None).cast("timestamp"))
+        rows = batch.select(*SALE_COLUMNS, "received_at", "batch_id", F.lit(True).alias("arrived"), F.lit(None).cast("timestamp").alias("last"))
         if batch_id:
             oldest = batch.agg(F.min("received_at")).first()[0]
             live = spark.read.parquet(f"{out_dir}/batch={batch_id - 1}")
             if oldest is not None:
                 live = live.where(F.col("last") >= F.lit(oldest) - F.expr(f"interval {window_days} days"))
-            old = live.select(*SALE_COLUMNS, F.lit(None).cast(f"array<{arrival}>").alias("arrivals"), "last")
-            new = new.unionByName(old).groupBy(*SALE_COLUMNS).agg(
-                F.max("arrivals").alias("arrivals"), F.max("last").alias("last")
-            )
-        folded = F.expr(f"""aggregate(coalesce(arrivals, array()),
-            named_struct('last', last, 'emitted', cast(array() as array<{arrival}>)),
-            (s, a) -> if(s.last is null or a.received_at > s.last + interval {window_days} days,
-                         named_struct('last', a.received_at, 'emitted', s.emitted || array(a)), s))""")
-        new.select(*SALE_COLUMNS, folded.alias("f")).select(*SALE_COLUMNS, "f.last", "f.emitted").write.mode(
-            "overwrite"
-        ).parquet(f"{out_dir}/batch={batch_id}")
+            old = live.select(*SALE_COLUMNS, F.lit(False).alias("arrived"), "last")
+            rows = rows.unionByName(old, allowMissingColumns=True)
+        _emitted(rows, window_days).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
     _run(rows.writeStream.foreachBatch(save), checkpoint_dir)
     return spark.read.parquet(out_dir).select(*EXPORT_COLUMNS, F.explode("emitted").alias("e")).select(

@@ -8,7 +8,11 @@ from decimal import Decimal
 
 import pytest
 
-from shelfwise.streaming.movement import stream_fact_load, stream_first_deliveries, stream_weekly_totals
+from pyspark.sql import functions as F
+
+from shelfwise.streaming.movement import (
+    _emitted, stream_fact_load, stream_first_deliveries, stream_weekly_totals,
+)
 
 SCHEMA = (
     "week_end_date string, store_num bigint, upc string, units int, visits int, hhs int, "
@@ -120,3 +124,13 @@ def test_streams_do_not_depend_on_file_batches(spark, tmp_path, files_per_trigge
         spark, f"{one_day}/*", SCHEMA, str(tmp_path / "totals"), str(tmp_path / "c2"), files_per_trigger=files_per_trigger
     )
     assert {r.week: r.units for r in totals.collect()} == {dt.date(2010, 6, 9): 1, dt.date(2010, 5, 5): 1}
+
+
+def test_all_arrivals_of_a_sale_meet_in_one_shuffle(spark):
+    t0 = dt.datetime(2010, 6, 10, 8, 0)
+    days = [0, 3, 22, 30, 50]
+    rows = spark.createDataFrame([_row("09-Jun-10", "71", 5, d, t0 + dt.timedelta(days=d)) for d in days], SCHEMA)
+    out = _emitted(rows.withColumns({"arrived": F.lit(True), "last": F.lit(None).cast("timestamp")}), 21)
+    assert [a.batch_id for a in out.first().emitted] == [0, 22, 50]
+    assert out._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
