@@ -102,3 +102,12 @@ def test_lookup_is_replaced_for_every_passing_dump(spark, sf0001, wh, monkeypatc
     runs = loads.refresh_product_dimension_runs(spark, products, wh, zones, in_turn=True).groupBy("run_dumped_at", "run_accepted").count().collect()
     assert len(written) == sum(r.run_accepted for r in runs) == 6
     assert [r["count"] for r in runs] == [5] * 8
+
+
+def test_types_are_detected_with_few_patterns(spark, monkeypatch):
+    rows = spark.createDataFrame([("7", "3.49"), ("-2147483649", "12"), (None, "-0.5")], "a string, b string")
+    seen, first = [], type(rows).first
+    monkeypatch.setattr(type(rows), "first", lambda df: (seen.append(df._jdf.queryExecution().optimizedPlan().toString()), first(df))[1])
+    assert {c: t.simpleString() for c, t in detect_types(rows).items()} == {"a": "bigint", "b": "decimal(4,2)"}
+    # One pattern for numbers and one for dates, tried only on values that are no whole numbers.
+    assert seen[0].count("RLIKE") == 2 * len(rows.columns) and "regexp_extract" not in seen[0]
