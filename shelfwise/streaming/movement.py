@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import exact_week, parse_week_label
-from shelfwise.plans.loads import conform_facts
+from shelfwise.functions.dates import parse_week_label
+from shelfwise.plans.loads import conform_facts, label_weeks, week_range, weeks_frame
 from shelfwise.schemas import EXPORT_COLUMNS, SALE_COLUMNS
 
+#: First and last Wednesday that a label's two-digit year can name. Looking a label up among
+#: all of them is much quicker than reading it as a date in every row.
+LABEL_WEEKS = ("2000-01-05", "2099-12-30")
 ARRIVAL = "struct<received_at:timestamp,batch_id:bigint>"
 
 
@@ -36,16 +39,16 @@ def stream_fact_load(spark: SparkSession, landing_dir: str, schema: str, fact_di
     fact rows loaded so far. Each micro-batch gathers a week's rows before it
     writes them, so late rows don't leave a file per task and week.
     """
-    rows = read_deliveries(spark, landing_dir, schema, files_per_trigger).withColumn(
-        "execution_date", exact_week(F.col("week_end_date"))
-    )
-    facts = conform_facts(rows.where(F.col("execution_date").isNotNull()), keep=["execution_date"])
+    rows = read_deliveries(spark, landing_dir, schema, files_per_trigger)
+    weeks = week_range(*LABEL_WEEKS)
+    facts = conform_facts(label_weeks(spark, rows, weeks), keep=["execution_date"])
     facts = facts.hint("rebalance", "execution_date")
     _run(
         facts.writeStream.format("parquet").partitionBy("execution_date").option("path", fact_dir),
         f"{checkpoint_dir}/facts",
     )
-    quarantined = rows.where(F.col("execution_date").isNull()).drop("execution_date")
+    labels = F.broadcast(weeks_frame(spark, weeks))
+    quarantined = rows.join(labels, rows.week_end_date == labels.label, "left_anti")
     _run(quarantined.writeStream.format("parquet").option("path", quarantine_dir), f"{checkpoint_dir}/quarantine")
     return spark.read.parquet(fact_dir)
 

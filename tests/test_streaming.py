@@ -10,8 +10,10 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from shelfwise.functions.dates import exact_week
+from shelfwise.plans.loads import label_weeks, week_range
 from shelfwise.streaming.movement import (
-    _emitted, stream_fact_load, stream_first_deliveries, stream_weekly_totals,
+    LABEL_WEEKS, _emitted, stream_fact_load, stream_first_deliveries, stream_weekly_totals,
 )
 
 SCHEMA = (
@@ -134,3 +136,11 @@ def test_all_arrivals_of_a_sale_meet_in_one_shuffle(spark):
     assert [a.batch_id for a in out.first().emitted] == [0, 22, 50]
     assert out._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
     assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_labels_looked_up_are_those_read_as_wednesdays(spark):
+    days = spark.sql("select explode(sequence(date'1999-12-01', date'2100-01-31')) as day")
+    labels = days.select(F.explode(F.array(*[F.date_format("day", f) for f in ("dd-MMM-yy", "d-MMM-yy", "yyyy-MM-dd")])).alias("week_end_date")).distinct()
+    found = label_weeks(spark, labels, week_range(*LABEL_WEEKS))
+    read = labels.withColumn("execution_date", exact_week(F.col("week_end_date"))).where("execution_date is not null")
+    assert found.count() == read.count() == 5218 and found.exceptAll(read).isEmpty()
