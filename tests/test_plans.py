@@ -138,6 +138,15 @@ def test_more_sales_are_compared_by_more_tasks(spark, sf0001, monkeypatch, name)
     assert f", {tasks}), REPARTITION_BY_NUM" in _plan(getattr(jobs, name)(spark, sf0001))
 
 
+@pytest.mark.parametrize("name", [
+    "spend_change_drivers",
+])
+def test_reading_tasks_write_many_sales_straight_out(spark, sf0001, monkeypatch, name):
+    monkeypatch.setattr(dedup, "TASK_ROWS", 10)
+    assert read_table(spark, sf0001, "movement").count() > 10 * 200
+    assert ", 200), REPARTITION_BY_NUM" in _plan(getattr(jobs, name)(spark, sf0001))
+
+
 def test_cube_repeats_each_sum_for_four_subsets_only(spark, sf0001):
     expands = [line for line in _plan(jobs.sales_cube(spark, sf0001)).splitlines() if "Expand [[" in line]
     assert expands and max(line.count("], [") for line in expands) == 4
